@@ -32,8 +32,9 @@ def minmax_rescale(df: DataFrame, col: str, lo: float = 0.05, hi: float = 0.95,
     """
     bounds = df.agg(F.min(col).alias("_mn"), F.max(col).alias("_mx"))
     x, mn, mx = F.col(col), F.col("_mn"), F.col("_mx")
-    frac = (mx - x) / (mx - mn) if invert else (x - mn) / (mx - mn)
-    scaled = F.when(x.isNull(), F.lit(None)).when(mx == mn, F.lit(lo)).otherwise(F.lit(lo) + F.lit(hi - lo) * frac)
+    span = F.lit(round(hi - lo, 12))
+    part = (mx - x) if invert else (x - mn)
+    scaled = F.when(x.isNull(), F.lit(None)).when(mx == mn, F.lit(lo)).otherwise(F.lit(lo) + span * part / (mx - mn))
     return df.crossJoin(F.broadcast(bounds)).withColumn(out, scaled.cast("double")).drop("_mn", "_mx")
 
 

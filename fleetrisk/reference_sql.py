@@ -18,9 +18,32 @@ def available() -> dict[str, Path]:
     return {p.stem: p for p in sorted(PACKAGE.rglob("*.sql"))}
 
 
+def _constants() -> dict[str, str]:
+    from fleetrisk.plans import reports_sql
+
+    return {k.lower(): v for k, v in vars(reports_sql).items() if k.isupper() and isinstance(v, str)}
+
+
+SHARED_FRAGMENTS = {"features", "level_actions", "fleet", "display"}
+
+
+def names() -> list[str]:
+    """Every job with reference SQL."""
+    return sorted(set(available()) | (set(_constants()) - SHARED_FRAGMENTS))
+
+
 def reference_sql(name: str) -> str:
     """The SQL text stored for job ``name``."""
-    try:
+    if name in available():
         return available()[name].read_text()
-    except KeyError as exc:
-        raise KeyError(f"no reference SQL for {name}") from exc
+    consts = _constants()
+    if name in consts and name not in SHARED_FRAGMENTS:
+        return consts[name]
+    raise KeyError(f"no reference SQL for {name}")
+
+
+def is_ordered(name: str) -> bool:
+    """Whether the job's row order is part of its result."""
+    from fleetrisk.plans import reports_sql
+
+    return name in reports_sql.ORDERED
