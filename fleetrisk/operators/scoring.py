@@ -60,18 +60,23 @@ def build_predictions(
 ) -> DataFrame:
     """The predictions table: asset columns, anomaly score, probability, level and action.
 
+    ``assets`` is the register or the feature table.
     ``probability`` holds (asset_id, failure_probability); ``anomaly`` holds
     (asset_id, anomaly_score) or is omitted, leaving the score NULL.  Both are
     rounded half to even to 4 places before the level is set.
     """
-    life = lifecycle_columns(settings.as_of)
-    base = assets.select(
-        "asset_id",
-        "criticality",
-        life["lifecycle_age_yrs"].alias("lifecycle_age_yrs"),
-        life["days_since_maintenance"].alias("days_since_maintenance"),
-        "will_fail",
-    )
+    if "install_date" in assets.columns:
+        life = lifecycle_columns(settings.as_of)
+        base = assets.select(
+            "asset_id",
+            "criticality",
+            life["lifecycle_age_yrs"].alias("lifecycle_age_yrs"),
+            life["days_since_maintenance"].alias("days_since_maintenance"),
+            "will_fail",
+        )
+    else:
+        # A feature table already carries the derived columns.
+        base = assets.select("asset_id", "criticality", "lifecycle_age_yrs", "days_since_maintenance", "will_fail")
     out = base.join(probability, "asset_id", "left")
     if anomaly is not None:
         out = out.join(anomaly.select("asset_id", round_half_even("anomaly_score", 4).alias("anomaly_score")), "asset_id", "left")
