@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetrisk.jobs import common as C
+from fleetrisk.operators.alarms import daily_alarm_trend
 from fleetrisk.operators.scoring import classify_risk
 from fleetrisk.plans import fleet as FL
 from fleetrisk.plans import reports as R
@@ -133,3 +134,63 @@ def device_list(
 
 def top_critical(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     return R.top_critical(C.fleet(spark, root), k)
+
+
+def company_overview_report(spark: SparkSession, root: str, division: str = "Eastmere") -> DataFrame:
+    from fleetrisk.plans.pages import company_overview_report as page
+
+    return page(C.fleet(spark, root), division)
+
+
+def division_overview_report(spark: SparkSession, root: str, division: str = "Eastmere") -> DataFrame:
+    from fleetrisk.plans.pages import division_overview_report as page
+
+    return page(C.fleet(spark, root), C.tickets(spark, root), C.alarms(spark, root), division)
+
+
+def device_health_report(spark: SparkSession, root: str) -> DataFrame:
+    from fleetrisk.plans.pages import device_health_report as page
+
+    return page(C.fleet(spark, root), fleet_health_view(spark, root))
+
+
+def fleet_digest(spark: SparkSession, root: str) -> DataFrame:
+    from fleetrisk.plans.pages import fleet_digest as digest
+
+    return digest(C.fleet(spark, root))
+
+
+def dashboard_report_refresh(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Recompute every dashboard report in one run, write each, and return a manifest (report, rows, path)."""
+    from fleetrisk.session import new_run_dir
+    from fleetrisk.sources.tables import write_dataset
+
+    target = out_root or new_run_dir(spark, "dashboard")
+    fleet = C.fleet(spark, root).persist()
+    health = FL.fleet_health_view(fleet, C.features(spark, root)).persist()
+    tickets = C.tickets(spark, root)
+    alarms = C.alarms(spark, root)
+    reports = {
+        "fleet_kpis": R.fleet_kpis(fleet),
+        "division_risk_summary": R.division_risk_summary(fleet),
+        "division_risk_driver": R.division_risk_driver(fleet),
+        "division_device_exposure": R.division_device_exposure(fleet),
+        "division_kpis": R.division_kpis(fleet, tickets),
+        "device_type_summary": R.device_type_summary(fleet),
+        "risk_distribution": R.risk_distribution(fleet),
+        "battery_status_counts": R.battery_status_counts(fleet),
+        "batteries_due_by_division": R.batteries_due_by_division(fleet),
+        "network_health": R.network_health(health),
+        "ups_health": R.ups_health(fleet),
+        "action_queue": R.action_queue(fleet),
+        "device_list": R.device_list(fleet, [r[0] for r in R.list_divisions(fleet).collect()], ["Router", "Switch", "UPS"], ["CRITICAL", "HIGH", "MEDIUM", "LOW"]),
+        "top_critical": R.top_critical(fleet),
+        "daily_alarm_trend": daily_alarm_trend(alarms),
+    }
+    manifest = []
+    for name, df in reports.items():
+        path = write_dataset(df, target, name)
+        manifest.append((name, spark.read.parquet(path).count(), path))
+    fleet.unpersist()
+    health.unpersist()
+    return spark.createDataFrame(manifest, "report string, rows bigint, path string")
