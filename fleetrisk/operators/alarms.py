@@ -89,7 +89,7 @@ def scope_by_division(alarms: DataFrame, division: str) -> DataFrame:
 def scope_by_membership(facts: DataFrame, assets: DataFrame, division: str) -> DataFrame:
     """Rows of ``facts`` whose asset belongs to ``division`` in the register (semi-join)."""
     members = assets.where(F.col("division") == F.lit(division)).select("asset_id")
-    return facts.join(members, "asset_id", "left_semi")
+    return facts.join(members, "asset_id", "left_semi").select(*facts.columns)
 
 
 def enrich_with_assets(facts: DataFrame, assets: DataFrame, default_division: str = "Northgate") -> DataFrame:
