@@ -98,7 +98,8 @@ def default_building(assets: DataFrame) -> DataFrame:
     """Fill a missing building from the asset number's position in a fixed rotation."""
     number = F.expr("try_cast(regexp_extract(asset_id, '-([^-]*)$', 1) as bigint)")
     names = F.array(*[F.lit(b) for b in DEFAULT_BUILDINGS])
-    rotated = F.element_at(names, (F.pmod(number, F.lit(len(DEFAULT_BUILDINGS))) + F.lit(1)).cast("int"))
+    # Guarded: element_at on a literal array does not return NULL for a NULL index.
+    rotated = F.when(number.isNotNull(), F.element_at(names, (F.pmod(number, F.lit(len(DEFAULT_BUILDINGS))) + F.lit(1)).cast("int")))
     missing = F.col("building").isNull()
     return assets.select(
         "asset_id",
