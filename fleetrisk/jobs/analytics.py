@@ -41,12 +41,12 @@ def stratified_quota_split(spark: SparkSession, root: str, seed: int = DEFAULT.s
 
 def ticket_sample(spark: SparkSession, root: str, share: float = 0.25, seed: int = DEFAULT.seed) -> DataFrame:
     """Exactly a quarter of the distinct alarms, the ones that would be raised as tickets."""
-    alarms = C.alarms(spark, root).select("alarm_id", "asset_id", "timestamp").dropDuplicates(["alarm_id"])
+    alarms = C.alarms(spark, root).select("alarm_id", "asset_id", "timestamp").distinct()
     return S.sample_exact(alarms, "alarm_id", share, seed).select("alarm_id", "asset_id", "timestamp")
 
 
 def assign_live_alarm_ids(spark: SparkSession, root: str) -> DataFrame:
-    live = C.live_alarms(spark, root).select("alarm_id", "timestamp").dropDuplicates(["alarm_id"])
+    live = C.live_alarms(spark, root).select("alarm_id", "timestamp").distinct()
     return S.assign_ids(live, ["timestamp", "alarm_id"], "ALM-", 7).select("alarm_id", "timestamp", "seq", "new_alarm_id")
 
 

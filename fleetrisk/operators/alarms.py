@@ -16,9 +16,15 @@ from fleetrisk.functions.numeric import exact_mean
 from fleetrisk.settings import DEFAULT, Settings
 
 
-def distinct_alarms(alarms: DataFrame) -> DataFrame:
-    """One row per ``alarm_id`` (repeats are exact copies)."""
-    return alarms.dropDuplicates(["alarm_id"])
+def distinct_alarms(alarms: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per ``alarm_id`` with the given columns (repeats are exact copies).
+
+    Because re-deliveries are exact copies, a hash ``distinct`` over the needed
+    columns (alarm_id included) removes them; it combines map-side and needs no sort.
+    """
+    if columns is None:
+        return alarms.distinct()
+    return alarms.select("alarm_id", *[c for c in columns if c != "alarm_id"]).distinct()
 
 
 def latest_timestamp(alarms: DataFrame) -> DataFrame:
@@ -32,10 +38,11 @@ def alarm_features(alarms: DataFrame, settings: Settings = DEFAULT) -> DataFrame
     The recent window is anchored on the whole table's latest timestamp (one cut
     for every asset), joined in as a one-row table.
     """
-    alarms = distinct_alarms(alarms)
+    # Copies cannot change the greatest timestamp, so the cut comes from the raw rows.
     cut = latest_timestamp(alarms).select(
         (F.col("_latest") - F.make_dt_interval(F.lit(settings.recent_days))).alias("_cut")
     )
+    alarms = distinct_alarms(alarms, ["asset_id", "timestamp", "severity", "recurrence_count", "acknowledged", "packet_loss_pct"])
     return (
         alarms.crossJoin(F.broadcast(cut))
         .groupBy("asset_id")
@@ -77,7 +84,7 @@ def daily_trend(scoped: DataFrame, days: int = 30) -> DataFrame:
 
 def daily_alarm_trend(alarms: DataFrame, days: int = 30) -> DataFrame:
     """Per-division daily alarm counts for the alarm history, by its own division column."""
-    scoped = distinct_alarms(alarms).where(F.col("division").isNotNull()).select("division", "timestamp")
+    scoped = distinct_alarms(alarms.where(F.col("division").isNotNull()), ["division", "timestamp"]).select("division", "timestamp")
     return daily_trend(scoped, days)
 
 
