@@ -27,24 +27,18 @@ def distinct_alarms(alarms: DataFrame, columns: list[str] | None = None) -> Data
     return alarms.select("alarm_id", *[c for c in columns if c != "alarm_id"]).distinct()
 
 
-def latest_timestamp(alarms: DataFrame) -> DataFrame:
-    """One-row table with the greatest alarm timestamp."""
-    return alarms.agg(F.max("timestamp").alias("_latest"))
-
-
 def alarm_features(alarms: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """Per-asset alarm counts, 30-day count, recurrence, unacknowledged share and packet loss.
 
     The recent window is anchored on the whole table's latest timestamp (one cut
-    for every asset), joined in as a one-row table.
+    for every asset).
     """
-    # Copies cannot change the greatest timestamp, so the cut comes from the raw rows.
-    cut = latest_timestamp(alarms).select(
-        (F.col("_latest") - F.make_dt_interval(F.lit(settings.recent_days))).alias("_cut")
-    )
+    # Copies cannot change the greatest timestamp, so the cut comes from the raw
+    # rows, as a scalar subquery evaluated once.
+    cut = alarms.select(F.max("timestamp")).scalar() - F.make_dt_interval(F.lit(settings.recent_days))
     alarms = distinct_alarms(alarms, ["asset_id", "timestamp", "severity", "recurrence_count", "acknowledged", "packet_loss_pct"])
     return (
-        alarms.crossJoin(F.broadcast(cut))
+        alarms.withColumn("_cut", cut)
         .groupBy("asset_id")
         .agg(
             F.count(F.lit(1)).alias("alarm_count_total"),

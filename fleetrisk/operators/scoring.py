@@ -27,15 +27,15 @@ def minmax_rescale(df: DataFrame, col: str, lo: float = 0.05, hi: float = 0.95,
     """Linear rescale of ``col`` onto [lo, hi] over the table's least and greatest value.
 
     Inverted, the greatest value maps to ``lo``.  A constant column maps to
-    ``lo``; NULL stays NULL.  The bounds come from a one-row aggregate that is
-    broadcast back, so the rows are never gathered in one place.
+    ``lo``; NULL stays NULL.  The bounds are a scalar subquery (one aggregate
+    that combines map-side), so the rows are never gathered in one place.
     """
-    bounds = df.agg(F.min(col).alias("_mn"), F.max(col).alias("_mx"))
-    x, mn, mx = F.col(col), F.col("_mn"), F.col("_mx")
+    bounds = df.select(F.struct(F.min(col).alias("mn"), F.max(col).alias("mx"))).scalar()
+    x, mn, mx = F.col(col), bounds.getField("mn"), bounds.getField("mx")
     span = F.lit(round(hi - lo, 12))
     part = (mx - x) if invert else (x - mn)
     scaled = F.when(x.isNull(), F.lit(None)).when(mx == mn, F.lit(lo)).otherwise(F.lit(lo) + span * part / (mx - mn))
-    return df.crossJoin(F.broadcast(bounds)).withColumn(out, scaled.cast("double")).drop("_mn", "_mx")
+    return df.withColumn(out, scaled.cast("double"))
 
 
 def classify_risk(df: DataFrame, col: str = "failure_probability", thresholds: dict | None = None) -> DataFrame:

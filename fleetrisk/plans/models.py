@@ -41,12 +41,12 @@ def scaler_stats(matrix: DataFrame, cols: list[str] = INPUTS) -> DataFrame:
 
 def standardize(matrix: DataFrame, stats: DataFrame, cols: list[str] = INPUTS, key: str = "asset_id") -> DataFrame:
     """Z-scores with the population deviation; a constant column gives 0."""
-    joined = matrix.crossJoin(F.broadcast(stats))
+    packed = stats.select(F.struct(*[F.col(f"{c}__{s}") for c in cols for s in ("mean", "sd")])).scalar()
     out = []
     for c in cols:
-        mean, sd = F.col(f"{c}__mean"), F.col(f"{c}__sd")
+        mean, sd = packed.getField(f"{c}__mean"), packed.getField(f"{c}__sd")
         out.append(F.when((sd == 0) | sd.isNull(), F.lit(0.0)).otherwise((F.col(c) - mean) / sd).alias(c))
-    return joined.select(key, *out)
+    return matrix.select(key, *out)
 
 
 def gbt(settings: Settings = DEFAULT, rounds: int | None = None) -> GBTClassifier:
@@ -163,7 +163,7 @@ def train(features: DataFrame, settings: Settings = DEFAULT, rounds: int | None
     test = prob.join(split.where(F.col("split") == "test").select("asset_id", "will_fail"), "asset_id")
     quality = classification_metrics(test.withColumn("failure_probability", round_half_even("failure_probability", 4)))
     auc = roc_auc(test)
-    metrics = quality.crossJoin(auc.select("auc"))
+    metrics = quality.withColumn("auc", auc.select("auc").scalar())
     preds = build_predictions(features, prob, anomaly, settings)
     folds = cv.result() if cv is not None else None
     pool.shutdown()

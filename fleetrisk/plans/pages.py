@@ -143,7 +143,10 @@ def fleet_digest(fleet: DataFrame, k: int = 10) -> DataFrame:
             "; ",
         ).alias("top_critical")
     )
-    row = kpi.crossJoin(div).crossJoin(types).crossJoin(top)
+    spark = fleet.sparkSession
+    row = spark.range(1).select(
+        kpi.scalar().alias("kpis"), div.scalar().alias("divisions"), types.scalar().alias("device_types"), top.scalar().alias("top_critical")
+    )
     text = F.concat_ws(
         "\n",
         F.col("kpis"),

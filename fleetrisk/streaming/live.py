@@ -145,8 +145,8 @@ def read_snapshot(spark: SparkSession, target: str) -> DataFrame:
     stored = _read_or_none(spark, target)
     if stored is None:
         return spark.createDataFrame([], LIVE_ALARM_FEED)
-    newest = stored.agg(F.max("version").alias("_v"))
-    return stored.join(F.broadcast(newest), F.col("version") == F.col("_v")).select(*[f.name for f in LIVE_ALARM_FEED.fields])
+    newest = stored.select(F.max("version")).scalar()
+    return stored.where(F.col("version") == newest).select(*[f.name for f in LIVE_ALARM_FEED.fields])
 
 
 def daily_trend(spark: SparkSession, feed: str, assets: DataFrame, target: str, checkpoint: str, trigger: dict | None = None) -> None:
