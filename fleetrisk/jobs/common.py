@@ -6,9 +6,8 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetrisk.operators.scoring import heuristic_predictions
 from fleetrisk.plans.features import build_features
-from fleetrisk.plans.fleet import fleet_view
+from fleetrisk.plans.fleet import heuristic_fleet
 from fleetrisk.sources.schemas import UPS_METRIC_COLUMNS
 from fleetrisk.sources.tables import has_columns, read_table
 from fleetrisk.settings import DEFAULT, Settings
@@ -54,6 +53,4 @@ def features(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> Da
 
 def fleet(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """The fleet view over heuristic predictions (the probability every report reads)."""
-    a = assets(spark, root)
-    preds = heuristic_predictions(a, settings=settings).drop("anomaly_score")
-    return fleet_view(preds, a)
+    return heuristic_fleet(assets(spark, root), settings)

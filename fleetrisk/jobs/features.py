@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -79,11 +80,11 @@ def feature_build(spark: SparkSession, root: str, out_root: str | None = None) -
 
     Logs the input and output row counts.
     """
-    counts = {}
-    for name in FEATURE_INPUTS:
-        raw = read_raw(spark, root, name)
+    raws = {name: read_raw(spark, root, name) for name in FEATURE_INPUTS}
+    for name, raw in raws.items():
         check_columns(raw, name)
-        counts[name] = raw.count()
+    with ThreadPoolExecutor(max_workers=len(raws)) as pool:
+        counts = dict(zip(raws, pool.map(lambda df: df.count(), raws.values())))
     feats = C.features(spark, root)
     target = out_root or dataset_output(spark, root)
     path = write_dataset(feats, target, "features")

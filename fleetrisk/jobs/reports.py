@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -187,10 +189,14 @@ def dashboard_report_refresh(spark: SparkSession, root: str, out_root: str | Non
         "top_critical": R.top_critical(fleet),
         "daily_alarm_trend": daily_alarm_trend(alarms),
     }
-    manifest = []
-    for name, df in reports.items():
+    def land(item):
+        name, df = item
         path = write_dataset(df, target, name)
-        manifest.append((name, spark.read.parquet(path).count(), path))
+        return name, spark.read.parquet(path).count(), path
+
+    # Independent reports are written as concurrent Spark jobs.
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        manifest = list(pool.map(land, reports.items()))
     fleet.unpersist()
     health.unpersist()
     return spark.createDataFrame(manifest, "report string, rows bigint, path string")

@@ -53,6 +53,29 @@ def fleet_view(predictions: DataFrame, assets: DataFrame) -> DataFrame:
     return joined.select(*cols)
 
 
+def heuristic_fleet(assets: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """The fleet view for heuristic predictions, built in one pass over the register.
+
+    Equal to ``fleet_view(heuristic_predictions(assets), assets)`` but with no
+    join: every column, the rescaled probability included, comes from the same
+    register row (the rescale bounds are a scalar subquery).
+    """
+    from fleetrisk.operators.assets import lifecycle_columns
+    from fleetrisk.operators.scoring import minmax_rescale
+
+    life = lifecycle_columns(settings.as_of)
+    scaled = minmax_rescale(assets, "fail_score", settings.probability_lo, settings.probability_hi, out="_p")
+    p, _, _ = R.classify_probability(F.col("_p"), settings.risk_thresholds)
+    derived = {
+        "lifecycle_age_yrs": life["lifecycle_age_yrs"],
+        "days_since_maintenance": life["days_since_maintenance"],
+        "failure_probability": p,
+    }
+    first = scaled.select(*[derived[c].alias(c) if c in derived else F.col(c) for c in FLEET_COLUMNS if c not in ("risk_level", "recommended_action")])
+    _, level, action = R.classify_probability(F.col("failure_probability"), settings.risk_thresholds)
+    return first.select(*[c for c in FLEET_COLUMNS if c not in ("risk_level", "recommended_action")], level.alias("risk_level"), action.alias("recommended_action"))
+
+
 def fleet_health_view(fleet: DataFrame, features: DataFrame) -> DataFrame:
     """The fleet with per-asset metric, packet-loss, recent-alarm and UPS summaries from the features."""
     present = [c for c in HEALTH_COLUMNS if c in features.columns]

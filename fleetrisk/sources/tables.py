@@ -83,6 +83,8 @@ def _compatible(actual: T.DataType, declared: T.DataType) -> bool:
 
 
 def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
+    # Timestamps are UTC instants and days are UTC days throughout.
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
     return spark.read.parquet(table_path(root, name))
 
 

@@ -267,3 +267,16 @@ def test_missing_column_is_named(spark):
     df = spark.createDataFrame([("x",)], "alarm_id string")
     with pytest.raises(MissingColumnError, match="asset_id"):
         conform(df, DEVICE_ALARMS, table="device_alarms")
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_single_pass_fleet_equals_joined_view(spark, data_dir, dataset):
+    from fleetrisk.jobs import common as C
+    from fleetrisk.operators.scoring import heuristic_predictions
+    from fleetrisk.plans.fleet import fleet_view, heuristic_fleet
+
+    assets = C.assets(spark, f"{data_dir}/{dataset}")
+    joined = fleet_view(heuristic_predictions(assets).drop("anomaly_score"), assets)
+    single = heuristic_fleet(assets)
+    assert single.columns == joined.columns
+    assert sorted(single.collect()) == sorted(joined.collect())
