@@ -31,11 +31,11 @@ def minmax_rescale(df: DataFrame, col: str, lo: float = 0.05, hi: float = 0.95,
     that combines map-side), so the rows are never gathered in one place.
     """
     bounds = df.select(F.struct(F.min(col).alias("mn"), F.max(col).alias("mx"))).scalar()
-    x, mn, mx = F.col(col), bounds.getField("mn"), bounds.getField("mx")
+    x, mn, mx = F.col(col), F.col("_bounds.mn"), F.col("_bounds.mx")
     span = F.lit(round(hi - lo, 12))
     part = (mx - x) if invert else (x - mn)
     scaled = F.when(x.isNull(), F.lit(None)).when(mx == mn, F.lit(lo)).otherwise(F.lit(lo) + span * part / (mx - mn))
-    return df.withColumn(out, scaled.cast("double"))
+    return df.withColumn("_bounds", bounds).withColumn(out, scaled.cast("double")).drop("_bounds")
 
 
 def classify_risk(df: DataFrame, col: str = "failure_probability", thresholds: dict | None = None) -> DataFrame:

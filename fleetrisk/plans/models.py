@@ -41,12 +41,14 @@ def scaler_stats(matrix: DataFrame, cols: list[str] = INPUTS) -> DataFrame:
 
 def standardize(matrix: DataFrame, stats: DataFrame, cols: list[str] = INPUTS, key: str = "asset_id") -> DataFrame:
     """Z-scores with the population deviation; a constant column gives 0."""
+    # The statistics row is attached once as a column; fields are read from it.
     packed = stats.select(F.struct(*[F.col(f"{c}__{s}") for c in cols for s in ("mean", "sd")])).scalar()
+    withstats = matrix.withColumn("_stats", packed)
     out = []
     for c in cols:
-        mean, sd = packed.getField(f"{c}__mean"), packed.getField(f"{c}__sd")
+        mean, sd = F.col("_stats").getField(f"{c}__mean"), F.col("_stats").getField(f"{c}__sd")
         out.append(F.when((sd == 0) | sd.isNull(), F.lit(0.0)).otherwise((F.col(c) - mean) / sd).alias(c))
-    return matrix.select(key, *out)
+    return withstats.select(key, *out)
 
 
 def gbt(settings: Settings = DEFAULT, rounds: int | None = None) -> GBTClassifier:
