@@ -76,10 +76,12 @@ ROWS_PER_TRAINING_PARTITION = 200_000
 
 
 def fit_classifier(train: DataFrame, settings: Settings = DEFAULT, rounds: int | None = None) -> GBTClassificationModel:
-    data = _assembled(train).select("features", "label")
+    data = _assembled(train).select("asset_id", "features", "label")
     n = data.count()
     parts = max(1, -(-n // ROWS_PER_TRAINING_PARTITION))
-    data = data.repartition(parts).persist()
+    # Rows are laid out by asset_id, so the fit does not depend on how the
+    # input happened to be partitioned.
+    data = data.repartitionByRange(parts, "asset_id").sortWithinPartitions("asset_id").drop("asset_id").persist()
     try:
         return gbt(settings, rounds).fit(data)
     finally:
