@@ -32,7 +32,12 @@ def metrics(spark: SparkSession, root: str) -> DataFrame:
 
 
 def live_alarms(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "live_alarm_feed")
+    """The landed live alarm feed; a missing or empty feed reads as no rows."""
+    from fleetrisk.sources.live import read_feed
+    from fleetrisk.sources.tables import table_path
+
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    return read_feed(spark, table_path(root, "live_alarm_feed"))
 
 
 def metrics_have_ups(spark: SparkSession, root: str) -> bool:
@@ -51,6 +56,23 @@ def features(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> Da
     )
 
 
+def current_fleet(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
+    """The fleet over the stored predictions table when one exists, else over heuristic predictions."""
+    from pyspark.sql.utils import AnalysisException
+
+    from fleetrisk.operators.scoring import PREDICTION_COLUMNS
+    from fleetrisk.plans.fleet import fleet_view
+    from fleetrisk.session import dataset_output
+    from fleetrisk.sources.tables import table_path
+
+    try:
+        stored = spark.read.parquet(table_path(dataset_output(spark, root), "predictions"))
+    except AnalysisException:
+        return fleet(spark, root, settings)
+    preds = stored.select(*[c for c in PREDICTION_COLUMNS if c != "anomaly_score"])
+    return fleet_view(preds, assets(spark, root))
+
+
 def fleet(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """The fleet view over heuristic predictions (the probability every report reads)."""
     return heuristic_fleet(assets(spark, root), settings)

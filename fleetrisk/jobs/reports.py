@@ -163,12 +163,16 @@ def fleet_digest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dashboard_report_refresh(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
-    """Recompute every dashboard report in one run, write each, and return a manifest (report, rows, path)."""
+    """Recompute every dashboard report in one run, write each, and return a manifest (report, rows, path).
+
+    Reports read the stored predictions table when there is one (from training,
+    heuristic scoring or a score refresh), else heuristic predictions.
+    """
     from fleetrisk.session import new_run_dir
     from fleetrisk.sources.tables import write_dataset
 
     target = out_root or new_run_dir(spark, "dashboard")
-    fleet = C.fleet(spark, root).persist()
+    fleet = C.current_fleet(spark, root).persist()
     health = FL.fleet_health_view(fleet, C.features(spark, root)).persist()
     tickets = C.tickets(spark, root)
     alarms = C.alarms(spark, root)

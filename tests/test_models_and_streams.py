@@ -129,3 +129,18 @@ def test_training_meets_quality_and_reloads(spark, sf001):
     assert first == second
     with pytest.raises(M.MissingModelError, match="scaler"):
         M.load_models(spark, os.path.join(tempfile.mkdtemp(prefix="run-"), "none"))
+
+
+def test_missing_feed_reads_as_no_rows(spark, sf001, tmp_path):
+    import shutil
+
+    from fleetrisk.jobs import live as J
+
+    root = tmp_path / "dataset"
+    root.mkdir()
+    for name in ("fleet_assets", "device_alarms"):
+        shutil.copy(os.path.join(sf001, f"{name}.parquet"), root / f"{name}.parquet")
+    assert J.latest_live_alarm_batch(spark, str(root)).count() == 0
+    assert J.live_feed_freshness(spark, str(root)).count() == 0
+    history = J.conformed_alarm_history(spark, str(root)).count()
+    assert J.live_or_history_alarms(spark, str(root)).count() == history
