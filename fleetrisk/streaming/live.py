@@ -110,6 +110,23 @@ def ingest_metrics(spark: SparkSession, feed: str, target: str, checkpoint: str,
     _run(stream_feed(spark, feed, LIVE_METRIC_FEED), handle, checkpoint, trigger)
 
 
+def _latest_version(spark: SparkSession, target: str) -> int | None:
+    """The greatest ``version=<n>`` folder under ``target``, from the file listing alone."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(target)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return None
+    versions = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("version="):
+            marker = status.getPath().toString() + "/_SUCCESS"
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(marker)):
+                versions.append(int(name.split("=", 1)[1]))
+    return max(versions) if versions else None
+
+
 def _micros(ts_col: str) -> F.Column:
     return F.unix_micros(F.col(ts_col))
 
@@ -127,14 +144,13 @@ def latest_snapshot(spark: SparkSession, feed: str, target: str, checkpoint: str
         newest = batch.agg(F.max("generated_at").alias("g"), F.max(_micros("generated_at")).alias("v")).first()
         if newest["v"] is None:
             return
-        stored = _read_or_none(spark, target)
-        current = stored.agg(F.max("version")).first()[0] if stored is not None else None
+        current = _latest_version(spark, target)
         if current is not None and newest["v"] < current:
             return
         rows = batch.where(_micros("generated_at") == F.lit(newest["v"])).dropDuplicates(["alarm_id"])
         path = f"{target}/version={newest['v']}"
         if current is not None and newest["v"] == current:
-            have = stored.where(F.col("version") == current).select("alarm_id")
+            have = spark.read.parquet(path).select("alarm_id")
             rows = rows.join(have, "alarm_id", "left_anti")
         rows.write.mode("append").parquet(path)
 
@@ -142,17 +158,18 @@ def latest_snapshot(spark: SparkSession, feed: str, target: str, checkpoint: str
 
 
 def read_snapshot(spark: SparkSession, target: str) -> DataFrame:
-    stored = _read_or_none(spark, target)
-    if stored is None:
+    """The stored snapshot: the rows of the greatest committed version."""
+    current = _latest_version(spark, target)
+    if current is None:
         return spark.createDataFrame([], LIVE_ALARM_FEED)
-    newest = stored.select(F.max("version")).scalar()
-    return stored.where(F.col("version") == newest).select(*[f.name for f in LIVE_ALARM_FEED.fields])
+    return spark.read.parquet(f"{target}/version={current}").select(*[f.name for f in LIVE_ALARM_FEED.fields])
 
 
 def daily_trend(spark: SparkSession, feed: str, assets: DataFrame, target: str, checkpoint: str, trigger: dict | None = None) -> None:
     """Running live alarm counts per register division and UTC day.
 
-    Each micro-batch stores the alarm ids it counted (``seen/epoch=<id>``) and
+    Each micro-batch stores the alarm ids it counted
+    (``seen/epoch=<id>/batch_date=<day>``, so later batches read only the days they touch) and
     its partial counts (``counts/epoch=<id>``); both are overwritten if the
     micro-batch is replayed, and ids counted by earlier micro-batches are
     removed first, so a re-delivered batch adds nothing.
@@ -169,7 +186,7 @@ def daily_trend(spark: SparkSession, feed: str, assets: DataFrame, target: str,
             earlier = seen.where((F.col("epoch") < epoch) & F.col("batch_date").isin(dates)).select("alarm_id")
             rows = rows.join(earlier, "alarm_id", "left_anti")
         rows = rows.persist()
-        rows.select("alarm_id", "batch_date").write.mode("overwrite").parquet(f"{target}/seen/epoch={epoch}")
+        rows.select("alarm_id", "batch_date").write.mode("overwrite").partitionBy("batch_date").parquet(f"{target}/seen/epoch={epoch}")
         counts = (
             rows.join(divisions, "asset_id")
             .groupBy("division", F.to_date("timestamp").alias("day"))
