@@ -2,7 +2,7 @@ import pytest
 
 from fleetrisk.jobs import reports as J
 from fleetrisk.reference_sql import is_ordered, reference_sql
-from tests.oracle import assert_matches, duck
+from tests.sql_check import assert_matches, duck
 
 NAMES = [
     "fleet_view",
