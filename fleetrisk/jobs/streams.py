@@ -6,6 +6,8 @@ job again resumes from its saved progress instead of starting over.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetrisk.jobs import common as C
@@ -14,19 +16,25 @@ from fleetrisk.sources.tables import table_path
 from fleetrisk.streaming import live as S
 
 
-def _paths(spark: SparkSession, root: str, name: str) -> tuple[str, str]:
+def _paths(spark: SparkSession, root: str, name: str, feed: str) -> tuple[str, str]:
+    """Output table and progress folder of a stream.
+
+    Progress is kept per feed location: a stream's saved offsets are only valid
+    for the source they were taken from.
+    """
     base = f"{dataset_output(spark, root)}/live"
-    return f"{base}/{name}", f"{base}/_progress/{name}"
+    tag = hashlib.sha1(table_path(root, feed).encode()).hexdigest()[:8]
+    return f"{base}/{name}", f"{base}/_progress/{name}-{tag}"
 
 
 def live_alarm_ingest(spark: SparkSession, root: str) -> DataFrame:
-    target, progress = _paths(spark, root, "live_alarms")
+    target, progress = _paths(spark, root, "live_alarms", "live_alarm_feed")
     S.ingest_alarms(spark, table_path(root, "live_alarm_feed"), target, progress)
     return S._read_or_none(spark, target) if S._read_or_none(spark, target) is not None else C.live_alarms(spark, root).limit(0)
 
 
 def live_metric_ingest(spark: SparkSession, root: str) -> DataFrame:
-    target, progress = _paths(spark, root, "live_metrics")
+    target, progress = _paths(spark, root, "live_metrics", "live_metric_feed")
     S.ingest_metrics(spark, table_path(root, "live_metric_feed"), target, progress)
     stored = S._read_or_none(spark, target)
     cols = [f.name for f in S.LIVE_METRIC_FEED.fields] + ["anomaly_spike"]
@@ -34,12 +42,14 @@ def live_metric_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def live_latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    target, progress = _paths(spark, root, "latest_snapshot")
+    target, progress = _paths(spark, root, "latest_snapshot", "live_alarm_feed")
     S.latest_snapshot(spark, table_path(root, "live_alarm_feed"), target, progress)
     return S.read_snapshot(spark, target)
 
 
 def live_alarm_daily_trend(spark: SparkSession, root: str) -> DataFrame:
-    target, progress = _paths(spark, root, "daily_trend")
+    target, progress = _paths(spark, root, "daily_trend", "live_alarm_feed")
+    # The running counts are numbered by micro-batch, so they belong to one progress folder.
+    target = target + "-" + progress.rsplit("-", 1)[1]
     S.daily_trend(spark, table_path(root, "live_alarm_feed"), C.assets(spark, root), target, progress)
     return S.read_daily_trend(spark, target)

@@ -16,6 +16,21 @@ from fleetrisk.settings import DEFAULT, MODEL_INPUTS, Settings
 UPS_FEATURES = ("avg_battery_health", "min_battery_health", "avg_ups_load", "avg_ups_runtime")
 
 
+def alarm_ticket_ratio(features: DataFrame) -> DataFrame:
+    """``alarm_to_ticket_ratio``: tickets over alarms (the name is historical), 4 dp; 0 without alarms."""
+    ratio = F.coalesce(
+        round_half_even(F.try_divide(F.col("ticket_count").cast("double"), F.col("alarm_count_total").cast("double")), 4),
+        F.lit(0.0),
+    )
+    return features.withColumn("alarm_to_ticket_ratio", ratio)
+
+
+def fill_numeric(df: DataFrame) -> DataFrame:
+    """Every NULL in a numeric column becomes 0; other columns keep their NULLs."""
+    numeric = [f.name for f in df.schema.fields if isinstance(f.dataType, (T.LongType, T.DoubleType, T.IntegerType))]
+    return df.na.fill(0, subset=numeric)
+
+
 def build_features(
     assets: DataFrame,
     alarms: DataFrame,
@@ -37,13 +52,7 @@ def build_features(
     tf = ticket_features(tickets, settings)
     mf = metric_features(metrics, settings, with_ups=with_ups)
     feat = base.join(af, "asset_id", "left").join(tf, "asset_id", "left").join(mf, "asset_id", "left")
-    ratio = F.coalesce(
-        round_half_even(F.try_divide(F.col("ticket_count").cast("double"), F.col("alarm_count_total").cast("double")), 4),
-        F.lit(0.0),
-    )
-    feat = feat.withColumn("alarm_to_ticket_ratio", ratio)
-    numeric = [f.name for f in feat.schema.fields if isinstance(f.dataType, (T.LongType, T.DoubleType, T.IntegerType))]
-    return feat.na.fill(0, subset=numeric)
+    return fill_numeric(alarm_ticket_ratio(feat))
 
 
 def feature_matrix(features: DataFrame) -> DataFrame:
