@@ -280,3 +280,17 @@ def test_single_pass_fleet_equals_joined_view(spark, data_dir, dataset):
     single = heuristic_fleet(assets)
     assert single.columns == joined.columns
     assert sorted(single.collect()) == sorted(joined.collect())
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd", "sf0.1"])
+def test_approx_threshold_within_rank_band(spark, data_dir, dataset):
+    from fleetrisk.jobs import analytics
+
+    out = analytics.approx_top_fraction_label(spark, f"{data_dir}/{dataset}").collect()
+    values = sorted(r.fail_score for r in out)
+    n = len(values)
+    threshold = out[0].threshold
+    target = (n - 1) * 0.9
+    positions = [i for i, v in enumerate(values) if v == threshold]
+    assert positions and min(abs(i - target) for i in positions) <= max(1.0, 0.001 * n)
+    assert all(r.top_label == (1 if r.fail_score >= threshold else 0) for r in out)
