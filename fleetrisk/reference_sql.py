@@ -19,9 +19,12 @@ def available() -> dict[str, Path]:
 
 
 def _constants() -> dict[str, str]:
-    from fleetrisk.plans import reports_sql
+    from fleetrisk.plans import models_sql, reports_sql
 
-    return {k.lower(): v for k, v in vars(reports_sql).items() if k.isupper() and isinstance(v, str)}
+    out = {}
+    for module in (reports_sql, models_sql):
+        out.update({k.lower(): v for k, v in vars(module).items() if k.isupper() and isinstance(v, str)})
+    return out
 
 
 SHARED_FRAGMENTS = {"features", "level_actions", "fleet", "display"}

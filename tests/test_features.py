@@ -33,3 +33,13 @@ def test_feature_build_matches_reference_sql(spark, data_dir, dataset, tmp_path)
     out = J.feature_build(spark, root, out_root=str(tmp_path))
     assert len(out.columns) == 45
     assert_matches(out, duck(root), reference_sql("feature_build"))
+
+
+@pytest.mark.parametrize("name", ["feature_matrix", "standardize_features"])
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_model_inputs_match_reference_sql(spark, data_dir, dataset, name):
+    from fleetrisk.jobs import models
+
+    job = {"feature_matrix": models.feature_matrix_job, "standardize_features": models.standardize_features}[name]
+    root = f"{data_dir}/{dataset}"
+    assert_matches(job(spark, root), duck(root), reference_sql(name))
