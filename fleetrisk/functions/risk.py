@@ -35,18 +35,22 @@ def risk_level(p: Column, thresholds: dict | None = None) -> Column:
 
 
 def recommended_action(level: Column) -> Column:
+    """Recommended action text for a risk level."""
     return _lookup(level, RECOMMENDED_ACTIONS)
 
 
 def escalation_tier(level: Column) -> Column:
+    """Escalation tier for a risk level (NULL for LOW)."""
     return _lookup(level, ESCALATION_TIERS)
 
 
 def required_action(level: Column) -> Column:
+    """Required action for a risk level (NULL for LOW)."""
     return _lookup(level, REQUIRED_ACTIONS)
 
 
 def status_word(level: Column) -> Column:
+    """Status word for a risk level."""
     return _lookup(level, STATUS_WORDS)
 
 

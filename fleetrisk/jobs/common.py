@@ -16,18 +16,22 @@ log = logging.getLogger("fleetrisk")
 
 
 def assets(spark: SparkSession, root: str) -> DataFrame:
+    """The conformed asset register."""
     return read_table(spark, root, "fleet_assets")
 
 
 def alarms(spark: SparkSession, root: str) -> DataFrame:
+    """The conformed alarm history."""
     return read_table(spark, root, "device_alarms")
 
 
 def tickets(spark: SparkSession, root: str) -> DataFrame:
+    """The conformed service tickets."""
     return read_table(spark, root, "service_tickets")
 
 
 def metrics(spark: SparkSession, root: str) -> DataFrame:
+    """The conformed daily device metrics."""
     return read_table(spark, root, "device_daily_metrics")
 
 
@@ -41,6 +45,7 @@ def live_alarms(spark: SparkSession, root: str) -> DataFrame:
 
 
 def metrics_have_ups(spark: SparkSession, root: str) -> bool:
+    """Whether the stored daily metrics carry the UPS columns."""
     return has_columns(spark, root, "device_daily_metrics", UPS_METRIC_COLUMNS)
 
 

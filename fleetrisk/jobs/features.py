@@ -20,46 +20,57 @@ from fleetrisk.settings import DEFAULT
 
 
 def asset_lifecycle(spark: SparkSession, root: str, as_of: dt.date | str = DEFAULT.as_of) -> DataFrame:
+    """Per asset: age in years, days since last service and MTBF days as of a date."""
     return AS.asset_lifecycle(C.assets(spark, root), as_of)
 
 
 def asset_base(spark: SparkSession, root: str) -> DataFrame:
+    """The register columns the feature table starts from, with criticality and device-type scores."""
     return AS.asset_base(C.assets(spark, root))
 
 
 def heuristic_fail_score(spark: SparkSession, root: str) -> DataFrame:
+    """A rule-based failure score per asset from age, service gap, stress indices and battery age."""
     return AS.heuristic_fail_score(C.assets(spark, root))
 
 
 def default_building(spark: SparkSession, root: str) -> DataFrame:
+    """Each asset's building, filled from a fixed rotation when the register has none."""
     return AS.default_building(C.assets(spark, root))
 
 
 def alarm_features(spark: SparkSession, root: str) -> DataFrame:
+    """Per-asset alarm counts, 30-day count, recurrence, unacknowledged share and packet loss."""
     return A.alarm_features(C.alarms(spark, root))
 
 
 def ticket_recurrence(spark: SparkSession, root: str) -> DataFrame:
+    """Per ticket, the running count of its asset's tickets opened within 30 days of the previous one."""
     return TK.ticket_recurrence(C.tickets(spark, root))
 
 
 def ticket_features(spark: SparkSession, root: str) -> DataFrame:
+    """Per-asset ticket counts, resolution time, recurrence, reopen share and freshest change."""
     return TK.ticket_features(C.tickets(spark, root))
 
 
 def ticket_close_time(spark: SparkSession, root: str) -> DataFrame:
+    """Per ticket, the planned close time: open time plus the resolution hours."""
     return TK.ticket_close_time(C.tickets(spark, root))
 
 
 def metric_spike_flags(spark: SparkSession, root: str) -> DataFrame:
+    """Per device-day, whether CPU, memory, latency or errors crossed its spike threshold."""
     return M.metric_spike_flags(C.metrics(spark, root))
 
 
 def memory_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Per device-day, memory now minus memory six reported days earlier."""
     return M.memory_trend(C.metrics(spark, root))
 
 
 def metric_features(spark: SparkSession, root: str) -> DataFrame:
+    """Per-asset sums and exact rounded means of the daily metrics."""
     return M.metric_features(C.metrics(spark, root))
 
 
@@ -94,6 +105,7 @@ def feature_build(spark: SparkSession, root: str, out_root: str | None = None) -
 
 
 def feature_matrix_job(spark: SparkSession, root: str) -> DataFrame:
+    """The 29 model inputs per asset with the failure label, as doubles."""
     return feature_matrix(C.features(spark, root))
 
 

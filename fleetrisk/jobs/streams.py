@@ -28,12 +28,14 @@ def _paths(spark: SparkSession, root: str, name: str, feed: str) -> tuple[str, s
 
 
 def live_alarm_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Stream landed live alarm batches into the conformed live-alarm table (each alarm once) and return it."""
     target, progress = _paths(spark, root, "live_alarms", "live_alarm_feed")
     S.ingest_alarms(spark, table_path(root, "live_alarm_feed"), target, progress)
     return S._read_or_none(spark, target) if S._read_or_none(spark, target) is not None else C.live_alarms(spark, root).limit(0)
 
 
 def live_metric_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Stream landed live metric batches, flagged with the live spike rule, into the conformed live-metric table and return it."""
     target, progress = _paths(spark, root, "live_metrics", "live_metric_feed")
     S.ingest_metrics(spark, table_path(root, "live_metric_feed"), target, progress)
     stored = S._read_or_none(spark, target)
@@ -42,12 +44,14 @@ def live_metric_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def live_latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """Keep the snapshot table equal to the newest live alarm batch as batches land, and return it."""
     target, progress = _paths(spark, root, "latest_snapshot", "live_alarm_feed")
     S.latest_snapshot(spark, table_path(root, "live_alarm_feed"), target, progress)
     return S.read_snapshot(spark, target)
 
 
 def live_alarm_daily_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Keep running live alarm counts per register division and day as batches land, and return them."""
     target, progress = _paths(spark, root, "daily_trend", "live_alarm_feed")
     # The running counts are numbered by micro-batch, so they belong to one progress folder.
     target = target + "-" + progress.rsplit("-", 1)[1]

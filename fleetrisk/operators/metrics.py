@@ -46,6 +46,7 @@ def distinct_device_days(metrics: DataFrame, partitioned: bool = True) -> DataFr
 
 
 def metric_spike_flags(metrics: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """One row per device-day with the history spike flag."""
     return distinct_device_days(metrics, partitioned=False).select(
         "asset_id", "date", spike_flag(settings).alias("anomaly_spike")
     )
@@ -62,6 +63,7 @@ def with_memory_trend(days: DataFrame, lag_rows: int = 6) -> DataFrame:
 
 
 def memory_trend(metrics: DataFrame) -> DataFrame:
+    """One row per device-day with the memory pressure trend."""
     return with_memory_trend(distinct_device_days(metrics)).select("asset_id", "date", "memory_pressure_trend")
 
 
@@ -89,6 +91,7 @@ def metric_features(metrics: DataFrame, settings: Settings = DEFAULT, with_ups:
 
 
 def ups_aggregates() -> list[Column]:
+    """Aggregates of the UPS columns: battery health mean and minimum, load and runtime means (2 dp)."""
     return [
         exact_mean("battery_health_pct", 2).alias("avg_battery_health"),
         round_half_even(F.min("battery_health_pct"), 2).alias("min_battery_health"),

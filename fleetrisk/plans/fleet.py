@@ -98,12 +98,14 @@ def filter_fleet(fleet: DataFrame, divisions, device_types, risk_levels) -> Data
 
 
 def issue_summary(fleet: DataFrame) -> DataFrame:
+    """Per asset: the fixed issue description for its device type and risk level."""
     return fleet.select(
         "asset_id", "device_type", "risk_level", R.issue_summary(F.col("device_type"), F.col("risk_level")).alias("issue_summary")
     )
 
 
 def battery_band(age: F.Column, settings: Settings = DEFAULT) -> F.Column:
+    """Good under the monitor age, Monitor under the due age, else Replace; NULL age gives NULL."""
     return (
         F.when(age.isNull(), F.lit(None))
         .when(age < F.lit(settings.battery_monitor_age), F.lit("Good"))
@@ -120,6 +122,7 @@ def battery_status(fleet: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
 
 
 def risk_labels(fleet: DataFrame) -> DataFrame:
+    """Per asset: escalation tier, required action, status word and probability as percent text."""
     lvl = F.col("risk_level")
     return fleet.select(
         "asset_id",

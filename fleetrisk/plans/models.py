@@ -52,6 +52,7 @@ def standardize(matrix: DataFrame, stats: DataFrame, cols: list[str] = INPUTS, k
 
 
 def gbt(settings: Settings = DEFAULT, rounds: int | None = None) -> GBTClassifier:
+    """The boosted-tree classifier with the configured rounds, depth, rate, leaf size and seed."""
     return GBTClassifier(
         featuresCol="features",
         labelCol="label",
@@ -76,6 +77,7 @@ ROWS_PER_TRAINING_PARTITION = 200_000
 
 
 def fit_classifier(train: DataFrame, settings: Settings = DEFAULT, rounds: int | None = None) -> GBTClassificationModel:
+    """Fit the classifier on (asset_id, will_fail, model inputs) rows."""
     data = _assembled(train).select("asset_id", "features", "label")
     n = data.count()
     parts = max(1, -(-n // ROWS_PER_TRAINING_PARTITION))

@@ -204,6 +204,7 @@ def battery_status_counts(fleet: DataFrame, settings: Settings = DEFAULT) -> Dat
 
 
 def batteries_due_by_division(fleet: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """Per division: UPS units whose battery is due; divisions without any are left out."""
     return (
         fleet.where(_battery_due(settings) & F.col("division").isNotNull())
         .groupBy("division")
@@ -281,6 +282,7 @@ def dataset_counts(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def list_divisions(fleet: DataFrame) -> DataFrame:
+    """Distinct non-NULL divisions in binary order."""
     return fleet.select("division").where(F.col("division").isNotNull()).distinct().orderBy("division")
 
 
@@ -298,6 +300,7 @@ def action_queue(fleet: DataFrame, level: str | None = None) -> DataFrame:
 
 
 def building_action_plan(fleet: DataFrame, division: str = "Eastmere") -> DataFrame:
+    """One division's assets needing action, most urgent first, with building and issue summary."""
     d = display_columns(_needs_action(fleet.where(F.col("division") == F.lit(division)), None))
     return d.orderBy("_level_rank", F.desc("failure_probability"), "asset_id").select(
         "asset_id", "building", "device_type", "risk_level", "failure_probability", "issue_summary", "tier", "required_action"
@@ -318,6 +321,7 @@ LIST_COLUMNS = (
 
 
 def division_action_list(fleet: DataFrame, division: str = "Eastmere") -> DataFrame:
+    """One division's assets needing action by probability (then asset id), with display columns."""
     d = display_columns(_needs_action(fleet.where(F.col("division") == F.lit(division)), None))
     return d.orderBy(F.desc("failure_probability"), "asset_id").select(*LIST_COLUMNS)
 
@@ -328,6 +332,7 @@ def device_list(
     device_types=("Router", "UPS"),
     risk_levels=("CRITICAL", "HIGH"),
 ) -> DataFrame:
+    """Assets passing the filters, LOW included when asked, by probability, with display columns."""
     d = display_columns(filter_fleet(fleet, divisions, device_types, risk_levels))
     cols = list(LIST_COLUMNS)
     cols.insert(1, "division")
@@ -335,6 +340,7 @@ def device_list(
 
 
 def top_critical(fleet: DataFrame, k: int = 10) -> DataFrame:
+    """The k most probable CRITICAL assets (a top-k, planned as bounded per-partition heaps)."""
     return (
         fleet.where(_level("CRITICAL"))
         .orderBy(F.desc("failure_probability"), "asset_id")

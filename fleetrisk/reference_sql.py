@@ -15,6 +15,7 @@ PACKAGE = Path(__file__).resolve().parent
 
 @lru_cache(maxsize=None)
 def available() -> dict[str, Path]:
+    """Every ``.sql`` file in the package, by job name."""
     return {p.stem: p for p in sorted(PACKAGE.rglob("*.sql"))}
 
 

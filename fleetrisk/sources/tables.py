@@ -21,10 +21,12 @@ class MissingColumnError(ValueError):
 
 
 def table_path(root: str, name: str) -> str:
+    """Location of table ``name`` in dataset ``root``."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
 def nan_to_null(c: Column) -> Column:
+    """NaN as NULL, other values unchanged."""
     return F.nanvl(c, F.lit(None).cast("double"))
 
 
@@ -84,6 +86,7 @@ def _compatible(actual: T.DataType, declared: T.DataType) -> bool:
 
 def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
     # Timestamps are UTC instants and days are UTC days throughout.
+    """Table ``name`` as stored, with the session pinned to UTC."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     return spark.read.parquet(table_path(root, name))
 

@@ -199,6 +199,7 @@ def daily_trend(spark: SparkSession, feed: str, assets: DataFrame, target: str,
 
 
 def read_daily_trend(spark: SparkSession, target: str) -> DataFrame:
+    """The live daily trend: partial counts of every micro-batch summed per division and day."""
     counts = _read_or_none(spark, f"{target}/counts")
     if counts is None:
         return spark.createDataFrame([], "division string, day date, alarm_count bigint")
