@@ -14,7 +14,6 @@ from fleetrisk.operators import metrics as M
 from fleetrisk.operators import tickets as TK
 from fleetrisk.plans.features import feature_matrix
 from fleetrisk.session import dataset_output
-from fleetrisk.sources.schemas import SCHEMAS
 from fleetrisk.sources.tables import check_columns, read_raw, write_dataset
 from fleetrisk.settings import DEFAULT
 
@@ -109,4 +108,3 @@ def feature_matrix_job(spark: SparkSession, root: str) -> DataFrame:
     return feature_matrix(C.features(spark, root))
 
 
-__all__ = [n for n in dir() if not n.startswith("_")] + ["SCHEMAS"]
