@@ -12,7 +12,6 @@ from fleetrisk.operators import alarms as A
 from fleetrisk.operators import assets as AS
 from fleetrisk.operators import metrics as M
 from fleetrisk.operators import tickets as TK
-from fleetrisk.plans.features import feature_matrix
 from fleetrisk.session import dataset_output
 from fleetrisk.sources.tables import check_columns, read_raw, write_dataset
 from fleetrisk.settings import DEFAULT
@@ -101,10 +100,3 @@ def feature_build(spark: SparkSession, root: str, out_root: str | None = None) -
     written = spark.read.parquet(path)
     C.log.info("feature_build inputs %s; features %d rows x %d columns", counts, written.count(), len(written.columns))
     return written
-
-
-def feature_matrix_job(spark: SparkSession, root: str) -> DataFrame:
-    """The 29 model inputs per asset with the failure label, as doubles."""
-    return feature_matrix(C.features(spark, root))
-
-

@@ -2,7 +2,7 @@
 
 import pytest
 
-from fleetrisk.jobs import analytics, features, live, reports
+from fleetrisk.jobs import analytics, features, live, models, reports
 
 PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
 
@@ -14,7 +14,7 @@ def plan(df) -> str:
 @pytest.mark.parametrize(
     "job",
     [
-        features.feature_matrix_job,
+        models.feature_matrix_job,
         reports.fleet_kpis,
         reports.risk_distribution,
         reports.network_health,
