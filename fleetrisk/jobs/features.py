@@ -12,7 +12,7 @@ from fleetrisk.operators import alarms as A
 from fleetrisk.operators import assets as AS
 from fleetrisk.operators import metrics as M
 from fleetrisk.operators import tickets as TK
-from fleetrisk.session import dataset_output
+from fleetrisk.session import cut_lineage, dataset_output
 from fleetrisk.sources.tables import check_columns, read_raw, write_dataset
 from fleetrisk.settings import DEFAULT
 
@@ -85,18 +85,19 @@ FEATURE_INPUTS = ("fleet_assets", "device_alarms", "service_tickets", "device_da
 
 
 def feature_build(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
-    """Validate the four inputs, build the feature table, replace the stored one and read it back.
+    """Validate the four inputs, build the feature table and replace the stored one.
 
-    Logs the input and output row counts.
+    Returns the rows written (materialised once in the checkpoint folder, so a
+    later rebuild of the stored table cannot change this result). Logs the
+    input and output row counts.
     """
     raws = {name: read_raw(spark, root, name) for name in FEATURE_INPUTS}
     for name, raw in raws.items():
         check_columns(raw, name)
     with ThreadPoolExecutor(max_workers=len(raws)) as pool:
         counts = dict(zip(raws, pool.map(lambda df: df.count(), raws.values())))
-    feats = C.features(spark, root)
+    feats = cut_lineage(C.features(spark, root))
     target = out_root or dataset_output(spark, root)
-    path = write_dataset(feats, target, "features")
-    written = spark.read.parquet(path)
-    C.log.info("feature_build inputs %s; features %d rows x %d columns", counts, written.count(), len(written.columns))
-    return written
+    write_dataset(feats, target, "features")
+    C.log.info("feature_build inputs %s; features %d rows x %d columns", counts, feats.count(), len(feats.columns))
+    return feats

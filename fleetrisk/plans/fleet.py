@@ -65,15 +65,15 @@ def heuristic_fleet(assets: DataFrame, settings: Settings = DEFAULT) -> DataFram
 
     life = lifecycle_columns(settings.as_of)
     scaled = minmax_rescale(assets, "fail_score", settings.probability_lo, settings.probability_hi, out="_p")
-    p, _, _ = R.classify_probability(F.col("_p"), settings.risk_thresholds)
     derived = {
         "lifecycle_age_yrs": life["lifecycle_age_yrs"],
         "days_since_maintenance": life["days_since_maintenance"],
-        "failure_probability": p,
+        "failure_probability": round_half_even("_p", 4),
     }
-    first = scaled.select(*[derived[c].alias(c) if c in derived else F.col(c) for c in FLEET_COLUMNS if c not in ("risk_level", "recommended_action")])
-    _, level, action = R.classify_probability(F.col("failure_probability"), settings.risk_thresholds)
-    return first.select(*[c for c in FLEET_COLUMNS if c not in ("risk_level", "recommended_action")], level.alias("risk_level"), action.alias("recommended_action"))
+    head = [c for c in FLEET_COLUMNS if c not in ("risk_level", "recommended_action")]
+    first = scaled.select(*[derived[c].alias(c) if c in derived else F.col(c) for c in head])
+    level = R.risk_level(F.col("failure_probability"), settings.risk_thresholds)
+    return first.select(*head, level.alias("risk_level"), R.recommended_action(level).alias("recommended_action"))
 
 
 def fleet_health_view(fleet: DataFrame, features: DataFrame) -> DataFrame:
