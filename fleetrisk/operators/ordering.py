@@ -42,7 +42,13 @@ def sequence_number(df: DataFrame, order_cols: list, by: list[str] | None = None
     tagged = tagged.withColumn("_part", F.shiftrightunsigned("_rid", _LOW_BITS))
     stats = tagged.groupBy("_part", *by).agg(F.count(F.lit(1)).alias("_n"), F.min("_rid").alias("_first"))
     w = Window.partitionBy(*by).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1) if by else Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = stats.withColumn("_before", F.coalesce(F.sum("_n").over(w), F.lit(0))).select("_part", *by, "_before", "_first")
-    joined = tagged.join(F.broadcast(offsets), ["_part", *by])
+    offsets = stats.withColumn("_before", F.coalesce(F.sum("_n").over(w), F.lit(0))).select(
+        F.col("_part").alias("_o_part"), *[F.col(b).alias(f"_o_{b}") for b in by], "_before", "_first"
+    )
+    # Null-safe on the group columns, so a NULL group keeps its rows.
+    cond = F.col("_part") == F.col("_o_part")
+    for b in by:
+        cond = cond & F.col(b).eqNullSafe(F.col(f"_o_{b}"))
+    joined = tagged.join(F.broadcast(offsets), cond)
     seq = (F.col("_before") + (F.col("_rid") - F.col("_first")) + F.lit(1)).cast("long")
-    return joined.withColumn(out, seq).drop("_rid", "_part", "_before", "_first")
+    return joined.withColumn(out, seq).drop("_rid", "_part", "_o_part", *[f"_o_{b}" for b in by], "_before", "_first")

@@ -214,11 +214,11 @@ def test_auc_matches_brute_force_with_ties(spark):
 
 def test_sequence_number_matches_row_number(spark):
     rng = random.Random(11)
-    rows = [(rng.choice(["x", "y", "z"]), rng.randint(0, 30), f"K{i:04d}") for i in range(700)]
+    rows = [(rng.choice(["x", "y", "z", None]), rng.randint(0, 30), f"K{i:04d}") for i in range(700)]
     df = spark.createDataFrame(rows, "g string, v long, k string").repartition(9)
     got = sequence_number(df, ["v", "k"], by=["g"], out="seq")
     want = df.withColumn("seq", F.row_number().over(Window.partitionBy("g").orderBy("v", "k")))
-    assert sorted(got.collect()) == sorted(want.collect())
+    assert sorted(got.collect(), key=lambda r: r.k) == sorted(want.collect(), key=lambda r: r.k)
 
 
 def test_splits_and_samples_are_exact_and_partition_free(spark):
