@@ -217,7 +217,7 @@ def dashboard_report_refresh(spark: SparkSession, root: str, out_root: str | Non
         "network_health": R.network_health(health),
         "ups_health": R.ups_health(fleet),
         "action_queue": R.action_queue(fleet),
-        "device_list": R.device_list(fleet, [r[0] for r in R.list_divisions(fleet).collect()], ["Router", "Switch", "UPS"], ["CRITICAL", "HIGH", "MEDIUM", "LOW"]),
+        "device_list": R.device_list(fleet, None, None, ["CRITICAL", "HIGH", "MEDIUM", "LOW"]),
         "top_critical": R.top_critical(fleet),
         "daily_alarm_trend": daily_alarm_trend(alarms),
     }

@@ -86,10 +86,13 @@ def fleet_health_view(fleet: DataFrame, features: DataFrame) -> DataFrame:
 def filter_fleet(fleet: DataFrame, divisions, device_types, risk_levels) -> DataFrame:
     """Rows whose division, device type and risk level are each in their list.
 
-    An empty list matches nothing; NULL never matches.
+    An empty list matches nothing and NULL never matches; ``None`` instead of a
+    list leaves that column unfiltered.
     """
     def member(col: str, values) -> F.Column:
-        values = list(values or [])
+        if values is None:
+            return F.lit(True)
+        values = list(values)
         if not values:
             return F.lit(False)
         return F.coalesce(F.col(col).isin(*values), F.lit(False))

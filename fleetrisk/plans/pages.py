@@ -88,8 +88,6 @@ def device_health_report(
     risk_levels=("CRITICAL", "HIGH", "MEDIUM", "LOW"),
 ) -> DataFrame:
     """The device-health page over the filtered fleet: KPIs, network and UPS health, bands, distributions and the list."""
-    divisions = divisions if divisions is not None else [r[0] for r in R.list_divisions(fleet).collect()]
-    device_types = device_types if device_types is not None else ["Router", "Switch", "UPS"]
     chosen = filter_fleet(fleet, divisions, device_types, risk_levels)
     chosen_health = health.join(chosen.select("asset_id"), "asset_id", "left_semi")
     return _union([
