@@ -294,3 +294,30 @@ def test_approx_threshold_within_rank_band(spark, data_dir, dataset):
     positions = [i for i, v in enumerate(values) if v == threshold]
     assert positions and min(abs(i - target) for i in positions) <= max(1.0, 0.001 * n)
     assert all(r.top_label == (1 if r.fail_score >= threshold else 0) for r in out)
+
+
+def test_alarm_features_with_hot_device_match_brute_force(spark):
+    # Made-up alarms: one flapping device raises a third of them, and some are re-delivered.
+    rng = random.Random(21)
+    rows = []
+    for i in range(900):
+        asset = "FLAP" if i % 3 == 0 else f"A{rng.randint(1, 30)}"
+        ts = TS(2026, 1, 1) + dt.timedelta(minutes=rng.randint(0, 60 * 24 * 90))
+        loss = None if i % 37 == 0 else round(rng.random() * 5, 2)
+        rows.append((asset, ts, rng.choice(["Critical", "Major", "Minor"]), rng.randint(1, 5), rng.random() < 0.6, loss))
+    df = alarms_df(spark, rows)
+    df = df.unionByName(df.where(F.col("alarm_id") < "ALM-0000100")).repartition(7)
+    got = {r.asset_id: r for r in A.alarm_features(df).collect()}
+    cut = max(r[1] for r in rows) - dt.timedelta(days=30)
+    for asset in {r[0] for r in rows}:
+        mine = [r for r in rows if r[0] == asset]
+        g = got[asset]
+        assert g.alarm_count_total == len(mine)
+        assert g.alarm_count_critical == sum(r[2] == "Critical" for r in mine)
+        assert g.alarm_count_30d == sum(r[1] >= cut for r in mine)
+        assert g.alarm_unacknowledged_pct == pytest.approx(100 * sum(not r[4] for r in mine) / len(mine))
+        losses = [r[5] for r in mine if r[5] is not None]
+        from decimal import ROUND_HALF_EVEN, Decimal
+
+        mean = (sum(Decimal(str(x)) for x in losses) / len(losses)).quantize(Decimal("0.01"), rounding=ROUND_HALF_EVEN)
+        assert g.avg_packet_loss_pct == float(mean)
