@@ -45,3 +45,43 @@ def test_division_filter_reaches_the_scan(spark, sf001):
 def test_metric_features_shuffle_once(spark, sf001):
     text = plan(features.metric_features(spark, sf001))
     assert text.count("Exchange") == 1
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        analytics.roc_auc,
+        analytics.stratified_split,
+        analytics.ticket_sample,
+        analytics.label_top_fraction,
+        analytics.assign_live_alarm_ids,
+        live.daily_alarm_trend,
+        features.ticket_recurrence,
+        features.memory_trend,
+    ],
+    ids=lambda f: f.__name__,
+)
+def test_no_unpartitioned_window_over_rows(spark, sf001, job):
+    # The only window without partitionBy may be the running sum over the
+    # per-partition offset table (at most partitions x groups rows).
+    for line in plan(job(spark, sf001)).split("\n"):
+        if "Window [" in line and not is_partitioned_window(line):
+            assert "sum(_n#" in line, line
+
+
+def is_partitioned_window(line: str) -> bool:
+    # windowspecdefinition(<partition cols>, <order cols with ASC/DESC>, <frame>):
+    # without partition columns the first element is an ordering or the frame.
+    first = line.split("windowspecdefinition(", 1)[1].split(",", 1)[0].strip()
+    return not (first.startswith("specifiedwindowframe") or " ASC" in first or " DESC" in first)
+
+
+def test_window_check_detects_unpartitioned_window(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    bad = spark.range(10).withColumn("r", F.row_number().over(Window.orderBy("id")))
+    good = spark.range(10).withColumn("r", F.row_number().over(Window.partitionBy("id").orderBy("id")))
+    windows = lambda df: [ln for ln in plan(df).split("\n") if "Window [" in ln]
+    assert not any(is_partitioned_window(ln) for ln in windows(bad))
+    assert all(is_partitioned_window(ln) for ln in windows(good))
