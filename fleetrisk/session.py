@@ -2,12 +2,14 @@
 
 Jobs that write tables or cut lineage need a folder every executor can reach.
 That folder is the cluster's ``spark.checkpoint.dir``; it is read from the
-session and only set here when the session has none (local runs and tests).
+session and only set here when Spark runs locally without one (as in tests).
+Checkpoint files are removed by Spark once nothing refers to them any more.
 """
 
 from __future__ import annotations
 
 import hashlib
+import re
 import tempfile
 import uuid
 
@@ -31,6 +33,7 @@ def build_session(master: str | None = None, app_name: str = "fleetrisk", shuffl
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
     )
@@ -41,33 +44,40 @@ def build_session(master: str | None = None, app_name: str = "fleetrisk", shuffl
     return spark
 
 
+def _configured_dir(spark: SparkSession) -> str:
+    """``spark.checkpoint.dir``, or a fresh local folder when Spark itself runs locally.
+
+    Executors of a cluster cannot see each other's disks, so there the setting
+    is required.
+    """
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        return configured
+    master = spark.sparkContext.master
+    if not re.fullmatch(r"local(\[[^\]]*\])?", master):
+        raise ValueError(f"spark.checkpoint.dir is not set: on {master} it must name a folder that all executors share")
+    return tempfile.mkdtemp(prefix="fleetrisk-ckpt-")
+
+
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, set to a fresh local one only if unset."""
+    """The session's checkpoint folder, taken from ``spark.checkpoint.dir`` on first use."""
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = tempfile.mkdtemp(prefix="fleetrisk-ckpt-")
-    sc.setCheckpointDir(configured)
-    return sc.getCheckpointDir() or configured
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(_configured_dir(spark))
+    return sc.getCheckpointDir()
 
 
 def output_root(spark: SparkSession) -> str:
     """Where jobs write their tables.
 
     ``spark.fleetrisk.outputRoot`` when set, else a ``fleetrisk`` folder in the
-    cluster's shared ``spark.checkpoint.dir`` (set to a fresh local folder only
-    when the session has none).
+    cluster's shared ``spark.checkpoint.dir``.
     """
     root = spark.conf.get(OUTPUT_ROOT_CONF, None)
     if root:
         return root.rstrip("/")
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        return configured.rstrip("/") + "/fleetrisk"
-    return shared_dir(spark).rstrip("/") + "/fleetrisk"
+    configured = spark.conf.get("spark.checkpoint.dir", None) or shared_dir(spark)
+    return configured.rstrip("/") + "/fleetrisk"
 
 
 def dataset_output(spark: SparkSession, dataset_root: str) -> str:
