@@ -164,16 +164,21 @@ def load_encoding(path: str) -> BytePairEncoding:
 
 
 def encode_documents(documents: DataFrame, encoding: BytePairEncoding) -> DataFrame:
-    """Add ``token_ids``, the ids of the whole text, to ``doc_id``; a null text has none."""
+    """``doc_id, token_ids, lossless`` for every row: the ids of the whole text, and whether they decode to it.
+
+    A null text counts as empty and has no ids.
+    """
     held = documents.sparkSession.sparkContext.broadcast(encoding)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = held.value.encode
+        encode, decode = held.value.encode, held.value.decode
         for batch in slices(batches, "text"):
-            ids = [encode(text or "") for text in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.list_(pa.int32()))], ["doc_id", "token_ids"])
+            texts = [text or "" for text in batch.column("text").to_pylist()]
+            ids = [encode(text) for text in texts]
+            same = [decode(x) == text for x, text in zip(ids, texts, strict=True)]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.list_(pa.int32())), pa.array(same, pa.bool_())], ["doc_id", "token_ids", "lossless"])
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, token_ids array<int>")
+    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, token_ids array<int>, lossless boolean")
 
 
 def decode_documents(encoded: DataFrame, encoding: BytePairEncoding) -> DataFrame:

@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fleetrisk.llm.text_arrays import mix, slices, utf8
 
@@ -123,7 +124,7 @@ def fit_profiles(labelled: DataFrame, per_language: int = FIT_PER_LANGUAGE) -> t
     return languages, profiles.astype(np.float32)
 
 
-def _predicted(languages: list[str], profiles: np.ndarray, schema: pa.Schema):
+def _predicted(languages: list[str], profiles: np.ndarray, kept: list[str], added: tuple[str, str]):
     names = np.array([*languages, UNDETERMINED], dtype=object)
     # An angle to what sets a language apart from the others' mean decides; the score is the plain cosine.
     apart = profiles - (profiles.mean(axis=0) if len(languages) > 1 else 0)
@@ -136,21 +137,23 @@ def _predicted(languages: list[str], profiles: np.ndarray, schema: pa.Schema):
             best = np.where(known, (vectors @ apart.T).argmax(axis=1) if languages else -1, -1)
             score = np.where(known, np.einsum("ij,ij->i", vectors, profiles[best]) if languages else 0, 0)
             found = [pa.array(names[best], pa.string()), pa.array(np.clip(score, 0, 1).astype(np.float64))]
-            yield pa.RecordBatch.from_arrays([*(c for c, n in zip(batch.columns, batch.schema.names, strict=True) if n in schema.names), *found], schema=schema)
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), *found], [*kept, *added])
 
     return run
 
 
-def identify_languages(documents: DataFrame, languages: list[str], profiles: np.ndarray) -> DataFrame:
-    """``doc_id, lang_pred, score`` for every row of ``documents``, from the whole text alone.
+def identify_languages(
+    documents: DataFrame, languages: list[str], profiles: np.ndarray, kept: tuple[str, ...] = ("doc_id",), added: tuple[str, str] = ("lang_pred", "score")
+) -> DataFrame:
+    """The columns ``kept`` of every row with the language of its whole text and a score.
 
-    ``score`` is the cosine between text and profile, from 0 to 1. A null text, a
+    The score is the cosine between text and profile, from 0 to 1. A null text, a
     text without letters, and every text when no profile was learned get ``und``
     and 0. Equal texts get equal results.
     """
-    schema = pa.schema([("doc_id", pa.int64()), ("lang_pred", pa.string()), ("score", pa.float64())])
-    rows = documents.select(F.col("doc_id").cast("long"), "text")
-    return rows.mapInArrow(_predicted(languages, profiles, schema), "doc_id long, lang_pred string, score double")
+    rows = documents.select(*dict.fromkeys([*kept, "text"]))
+    schema = T.StructType([*(rows.schema[c] for c in kept), T.StructField(added[0], T.StringType()), T.StructField(added[1], T.DoubleType())])
+    return rows.mapInArrow(_predicted(languages, profiles, list(kept), added), schema)
 
 
 def held_out(doc_id: Column) -> Column:

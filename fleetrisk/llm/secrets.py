@@ -104,11 +104,12 @@ def find_secrets(documents: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataF
     return spans.groupBy("key").agg(F.sort_array(F.collect_list("span")).alias("spans"))
 
 
-def with_secrets(documents: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """``documents`` with the column ``spans`` added, empty for texts without secrets. Every row stays."""
-    keyed = documents.drop("key", "spans").withColumn("key", F.concat_ws(":", F.xxhash64("text").cast("string"), F.length("text").cast("string"), F.col("doc_id").cast("string")))
+def with_secrets(documents: DataFrame, rules: tuple[Rule, ...] = RULES, added: str = "spans") -> DataFrame:
+    """``documents`` with the column ``added`` holding each text's spans, empty without secrets. Every row stays."""
+    keyed = documents.withColumn("_key", F.concat_ws(":", F.xxhash64("text").cast("string"), F.length("text").cast("string"), F.col("doc_id").cast("string")))
     none = F.array().cast("array<struct<start:bigint,rank:int,end:bigint,kind:string>>")
-    return keyed.join(find_secrets(keyed, rules), "key", "left").withColumn("spans", F.coalesce("spans", none)).drop("key")
+    found = find_secrets(keyed.select(F.col("_key").alias("key"), "text"), rules).toDF("_key", "_found")
+    return keyed.join(found, "_key", "left").withColumn(added, F.coalesce("_found", none)).drop("_key", "_found")
 
 
 def mask_secrets(text: Column, spans: Column) -> Column:
