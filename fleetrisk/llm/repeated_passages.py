@@ -14,6 +14,7 @@ from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +22,7 @@ from fleetrisk.llm.text_arrays import mix, slices, utf8
 
 PASSAGE = 50
 _PART = 19
+_SLICE_BYTES = 2 << 20
 _VALUES = np.random.default_rng(3).integers(1, 1 << 63, 256, dtype=np.uint64)
 _BASE = 0xD1342543DE82EF95
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -53,6 +55,15 @@ def _stretches(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nda
     return owner[first[kept]], first[kept], end[kept], low[first[kept]]
 
 
+def _packed(values: np.ndarray) -> bytes:
+    """An array's bytes, compressed: what is shuffled is mostly text and slowly growing numbers."""
+    return zstandard.compress(values.tobytes(), 1)
+
+
+def _unpacked(column: pa.ChunkedArray, dtype: type) -> np.ndarray:
+    return np.frombuffer(b"".join(map(zstandard.decompress, column.to_pylist())), dtype=dtype)
+
+
 def _by_bucket(keys: np.ndarray, buckets: int) -> tuple[np.ndarray, list[tuple[int, int, int]]]:
     """An order that brings equal buckets together, and each bucket's range in it."""
     bucket = (keys % np.uint64(buckets)).astype(np.int64)
@@ -63,25 +74,21 @@ def _by_bucket(keys: np.ndarray, buckets: int) -> tuple[np.ndarray, list[tuple[i
 
 def _keys(buckets: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", _SLICE_BYTES):
             ids = batch.column("doc_id").fill_null(0).to_numpy()
             text, _, _, keys = _stretches(*utf8(batch.column("text")))
             order, ranges = _by_bucket(keys, buckets)
             keys, docs = keys[order], ids[text[order]].astype(np.int64)
-            rows = [(number, keys[a:b].tobytes(), docs[a:b].tobytes()) for number, a, b in ranges]
+            rows = [(number, keys[a:b].tobytes(), _packed(docs[a:b])) for number, a, b in ranges]
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows, strict=True)], ["bucket", "keys", "docs"])
 
     return run
 
 
-def _joined(column: pa.ChunkedArray, dtype: type) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), dtype=dtype)
-
-
 def _shared(table: pa.Table) -> pa.Table:
     """Keys held by more than one document, with all their documents."""
-    keys, docs = _joined(table.column("keys"), np.uint64), _joined(table.column("docs"), np.int64)
+    keys, docs = np.frombuffer(b"".join(table.column("keys").to_pylist()), dtype=np.uint64), _unpacked(table.column("docs"), np.int64)
     order = np.lexsort((docs, keys))
     keys, docs = keys[order], docs[order]
     first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
@@ -93,7 +100,7 @@ def _shared(table: pa.Table) -> pa.Table:
 
 def _filed(buckets: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", _SLICE_BYTES):
             data, bounds = utf8(batch.column("text"))
             ids = batch.column("doc_id").fill_null(0).to_numpy()
             text, first, end, keys = _stretches(data, bounds)
@@ -108,7 +115,7 @@ def _filed(buckets: int):
             rows = []
             for number, a, b in ranges:
                 places = np.repeat(first[a:b] - np.concatenate([[0], np.cumsum(size[a:b])[:-1]]), size[a:b]) + np.arange(size[a:b].sum())
-                rows.append((number, ids[text[a:b]].astype(np.int64).tobytes(), (first[a:b] - bounds[text[a:b]]).tobytes(), size[a:b].tobytes(), data[places].tobytes()))
+                rows.append((number, *map(_packed, (ids[text[a:b]].astype(np.int64), first[a:b] - bounds[text[a:b]], size[a:b], data[places]))))
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows, strict=True)], ["bucket", "docs", "starts", "sizes", "text"])
 
@@ -117,8 +124,8 @@ def _filed(buckets: int):
 
 def _repeated(table: pa.Table) -> pa.Table:
     """The byte ranges covered by passages that also start in a document with a smaller id."""
-    docs, starts, sizes = (_joined(table.column(c), np.int64) for c in ("docs", "starts", "sizes"))
-    hashes = _string_hashes(_joined(table.column("text"), np.uint8), PASSAGE)
+    docs, starts, sizes = (_unpacked(table.column(c), np.int64) for c in ("docs", "starts", "sizes"))
+    hashes = _string_hashes(_unpacked(table.column("text"), np.uint8), PASSAGE)
     offsets = np.concatenate([[0], np.cumsum(sizes)[:-1]])
     count = sizes - PASSAGE + 1
     stretch = np.repeat(np.arange(len(docs)), count)
@@ -136,7 +143,7 @@ def _repeated(table: pa.Table) -> pa.Table:
 
 
 def _cleaned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, "text"):
+    for batch in slices(batches, "text", _SLICE_BYTES):
         rows = []
         for text, firsts, ends in zip(*(batch.column(c).to_pylist() for c in ("text", "firsts", "ends")), strict=True):
             data = np.frombuffer((text or "").encode(), dtype=np.uint8)
@@ -160,7 +167,7 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     their text. Documents without doc_id stay whole and remove nothing elsewhere.
     """
     spark = documents.sparkSession
-    buckets = 8 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = 3 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = documents.select(F.col("doc_id").cast("long"), "text")
     keys = texts.where("doc_id is not null").mapInArrow(_keys(buckets), "bucket long, keys binary, docs binary")
     shared = keys.groupBy("bucket").applyInArrow(_shared, "doc_id long, key long").groupBy("doc_id").agg(F.collect_list("key").alias("keys"))
