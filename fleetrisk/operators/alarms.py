@@ -53,33 +53,42 @@ def alarm_features(alarms: DataFrame, settings: Settings = DEFAULT) -> DataFrame
     )
 
 
-def daily_trend(scoped: DataFrame, days: int = 30) -> DataFrame:
-    """Alarms per division and UTC day over the ``days`` before each division's latest alarm.
+def recent_alarms(alarms: DataFrame, days: int) -> DataFrame:
+    """Alarms of the ``days`` before their division's latest one; rows without division are left out.
 
-    ``scoped`` has ``division`` and ``timestamp`` (one row per alarm, NULL
-    divisions already removed).  Empty days between the earliest kept day and the
-    latest day count 0; ``daily_mean`` averages over those rows, zeros included.
-    At most ``days + 1`` rows per division.
+    The few latest times are looked up in a map, so the history itself isn't shuffled.
     """
-    latest = scoped.groupBy("division").agg(F.max("timestamp").alias("_latest"))
-    kept = scoped.join(latest, "division").where(
-        F.col("timestamp") >= F.col("_latest") - F.make_dt_interval(F.lit(days))
-    )
-    counts = kept.groupBy("division", F.to_date("timestamp").alias("day")).agg(F.count(F.lit(1)).alias("_n"))
-    span = counts.groupBy("division").agg(F.min("day").alias("_first"), F.max("day").alias("_last"))
-    calendar = span.select("division", F.explode(F.sequence("_first", "_last")).alias("day"))
-    trend = calendar.join(counts, ["division", "day"], "left").select(
-        "division", "day", F.coalesce(F.col("_n"), F.lit(0)).cast("long").alias("alarm_count")
+    latest = alarms.where(F.col("division").isNotNull()).groupBy("division").agg(F.max("timestamp").alias("at"))
+    times = latest.agg(F.map_from_entries(F.collect_list(F.struct("division", "at")))).scalar()
+    return alarms.where(F.col("division").isNotNull() & (F.col("timestamp") >= times[F.col("division")] - F.make_dt_interval(F.lit(days))))
+
+
+def _counted_by_day(recent: DataFrame) -> DataFrame:
+    counts = recent.groupBy("division", F.to_date("timestamp").alias("day")).agg(F.count(F.lit(1)).alias("n"))
+    by_division = counts.groupBy("division").agg(
+        F.min("day").alias("first"), F.max("day").alias("last"), F.sum("n").alias("all"), F.map_from_entries(F.collect_list(F.struct("day", "n"))).alias("held")
     )
-    return trend.withColumn(
-        "daily_mean", F.avg(F.col("alarm_count").cast("double")).over(Window.partitionBy("division"))
+    days = by_division.select("division", "held", "all", F.sequence("first", "last").alias("days"))
+    mean = F.col("all").cast("double") / F.size("days")
+    return days.select("division", F.explode("days").alias("day"), "held", mean.alias("daily_mean")).select(
+        "division", "day", F.coalesce(F.col("held")[F.col("day")], F.lit(0)).cast("long").alias("alarm_count"), "daily_mean"
     )
 
 
+def daily_trend(scoped: DataFrame, days: int = 30) -> DataFrame:
+    """Alarms per division and UTC day over the ``days`` before each division's latest alarm.
+
+    ``scoped`` has ``division`` and ``timestamp``, one row per alarm.  Empty days
+    between the earliest kept day and the latest day count 0; ``daily_mean``
+    averages over those rows, zeros included.  At most ``days + 1`` rows per
+    division.
+    """
+    return _counted_by_day(recent_alarms(scoped, days))
+
+
 def daily_alarm_trend(alarms: DataFrame, days: int = 30) -> DataFrame:
     """Per-division daily alarm counts for the alarm history, by its own division column."""
-    scoped = distinct_alarms(alarms.where(F.col("division").isNotNull()), ["division", "timestamp"]).select("division", "timestamp")
-    return daily_trend(scoped, days)
+    return _counted_by_day(distinct_alarms(recent_alarms(alarms, days), ["division", "timestamp"]))
 
 
 def scope_by_division(alarms: DataFrame, division: str) -> DataFrame:

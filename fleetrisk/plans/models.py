@@ -32,10 +32,19 @@ class MissingModelError(FileNotFoundError):
 
 
 def scaler_stats(matrix: DataFrame, cols: list[str] = INPUTS) -> DataFrame:
-    """One row: mean and population standard deviation of every input column."""
+    """One row: mean and population standard deviation of every input column.
+
+    Sums are taken over decimals, so they don't depend on the order of the rows.
+    A column with a single value has a deviation of exactly 0.
+    """
     aggs = []
     for c in cols:
-        aggs += [F.avg(c).alias(f"{c}__mean"), F.stddev_pop(c).alias(f"{c}__sd")]
+        value = F.col(c).cast("double")
+        n = F.count(value)
+        mean = F.sum(value.cast("decimal(38,12)")).cast("double") / F.nullif(n, F.lit(0))
+        square = F.sum((value * value).cast("decimal(38,12)")).cast("double") / F.nullif(n, F.lit(0))
+        sd = F.when(F.min(value) == F.max(value), 0.0).otherwise(F.sqrt(F.greatest(square - mean * mean, F.lit(0.0))))
+        aggs += [mean.alias(f"{c}__mean"), sd.alias(f"{c}__sd")]
     return matrix.agg(*aggs)
 
 
@@ -81,9 +90,9 @@ def fit_classifier(train: DataFrame, settings: Settings = DEFAULT, rounds: int |
     data = _assembled(train).select("asset_id", "features", "label")
     n = data.count()
     parts = max(1, -(-n // ROWS_PER_TRAINING_PARTITION))
-    # Rows are laid out by asset_id, so the fit does not depend on how the
-    # input happened to be partitioned.
-    data = data.repartitionByRange(parts, "asset_id").sortWithinPartitions("asset_id").drop("asset_id").persist()
+    # Rows are laid out by a hash of asset_id, so the fit does not depend on how
+    # the input happened to be partitioned.
+    data = data.repartition(parts, "asset_id").sortWithinPartitions("asset_id").drop("asset_id").persist()
     try:
         return gbt(settings, rounds).fit(data)
     finally:

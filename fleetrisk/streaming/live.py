@@ -20,8 +20,8 @@ from fleetrisk.sources.schemas import LIVE_ALARM_FEED, LIVE_METRIC_FEED
 from fleetrisk.sources.tables import MissingColumnError, conform
 from fleetrisk.settings import DEFAULT, Settings
 
-REQUIRED_ALARM_COLUMNS = ("alarm_id", "asset_id", "timestamp", "generated_at")
-REQUIRED_METRIC_COLUMNS = ("asset_id", "date", "generated_at")
+#: The column that names the file a streamed row came from.
+FILE = "_file"
 
 
 def _is_file(spark: SparkSession, path: str) -> bool:
@@ -43,7 +43,7 @@ def stream_feed(spark: SparkSession, path: str, schema: T.StructType, files_per_
         folder, name = path.rstrip("/").rsplit("/", 1)
         reader = reader.option("pathGlobFilter", name)
         path = folder
-    return conform(reader.parquet(path), schema)
+    return conform(reader.parquet(path).withColumn(FILE, F.input_file_name()), T.StructType([*schema.fields, T.StructField(FILE, T.StringType())]))
 
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
@@ -55,14 +55,15 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
-def check_batch(batch: DataFrame, required: tuple[str, ...]) -> None:
-    """Reject a non-empty micro-batch in which a required column is missing (entirely NULL)."""
-    counts = batch.agg(F.count(F.lit(1)).alias("_rows"), *[F.count(c).alias(c) for c in required]).first()
-    if counts["_rows"] == 0:
-        return
-    missing = [c for c in required if counts[c] == 0]
-    if missing:
-        raise MissingColumnError(f"live batch lacks column(s): {', '.join(missing)}")
+def checked(batch: DataFrame, schema: T.StructType) -> DataFrame:
+    """``batch`` without its file names, after making sure that each of its files has every declared column."""
+    spark = batch.sparkSession
+    for row in batch.select(FILE).distinct().toLocalIterator():
+        held = set(spark.read.parquet(row[0]).columns)
+        missing = [f.name for f in schema.fields if f.name not in held]
+        if missing:
+            raise MissingColumnError(f"{row[0]} lacks declared column(s): {', '.join(missing)}")
+    return batch.drop(FILE)
 
 
 def _run(stream: DataFrame, handler, checkpoint: str, trigger: dict | None) -> None:
@@ -77,8 +78,7 @@ def ingest_alarms(spark: SparkSession, feed: str, target: str, checkpoint: str,
     """Append each distinct live alarm once to ``target``, partitioned by ``batch_date``."""
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        check_batch(batch, REQUIRED_ALARM_COLUMNS)
-        rows = batch.dropDuplicates(["alarm_id"]).withColumn("batch_date", F.to_date("generated_at"))
+        rows = checked(batch, LIVE_ALARM_FEED).dropDuplicates(["alarm_id"]).withColumn("batch_date", F.to_date("generated_at"))
         dates = [r[0] for r in rows.select("batch_date").distinct().collect()]
         if not dates:
             return
@@ -95,8 +95,7 @@ def ingest_metrics(spark: SparkSession, feed: str, target: str, checkpoint: str,
     """Append each live metric row once to ``target`` with the live spike rule (errors not counted)."""
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        check_batch(batch, REQUIRED_METRIC_COLUMNS)
-        rows = batch.dropDuplicates(["asset_id", "generated_at"]).withColumn("anomaly_spike", spike_flag(settings, use_errors=False))
+        rows = checked(batch, LIVE_METRIC_FEED).dropDuplicates(["asset_id", "generated_at"]).withColumn("anomaly_spike", spike_flag(settings, use_errors=False))
         rows = rows.withColumn("batch_date", F.to_date("generated_at"))
         dates = [r[0] for r in rows.select("batch_date").distinct().collect()]
         if not dates:
@@ -147,12 +146,15 @@ def latest_snapshot(spark: SparkSession, feed: str, target: str, checkpoint: str
         current = _latest_version(spark, target)
         if current is not None and newest["v"] < current:
             return
-        rows = batch.where(_micros("generated_at") == F.lit(newest["v"])).dropDuplicates(["alarm_id"])
+        rows = batch.where(_micros("generated_at") == F.lit(newest["v"])).dropDuplicates(["alarm_id"]).drop(FILE)
         path = f"{target}/version={newest['v']}"
         if current is not None and newest["v"] == current:
             have = spark.read.parquet(path).select("alarm_id")
             rows = rows.join(have, "alarm_id", "left_anti")
-        rows.write.mode("append").parquet(path)
+            rows.write.mode("append").parquet(path)
+        else:
+            # Files of an earlier attempt that was never finished are replaced.
+            rows.write.mode("overwrite").parquet(path)
 
     _run(stream_feed(spark, feed, LIVE_ALARM_FEED), handle, checkpoint, trigger)
 
