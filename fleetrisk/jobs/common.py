@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetrisk.plans.features import build_features
 from fleetrisk.plans.fleet import heuristic_fleet
-from fleetrisk.sources.schemas import UPS_METRIC_COLUMNS
-from fleetrisk.sources.tables import has_columns, read_table
+from fleetrisk.sources.schemas import LIVE_METRIC_FEED, UPS_METRIC_COLUMNS
+from fleetrisk.sources.tables import has_columns, read_if_stored, read_table
 from fleetrisk.settings import DEFAULT, Settings
 
 log = logging.getLogger("fleetrisk")
@@ -35,13 +35,22 @@ def metrics(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "device_daily_metrics")
 
 
-def live_alarms(spark: SparkSession, root: str) -> DataFrame:
-    """The landed live alarm feed; a missing or empty feed reads as no rows."""
+def live_alarms(spark: SparkSession, root: str, newest: bool = False) -> DataFrame:
+    """The landed live alarm feed, or its newest part; a missing or empty feed reads as no rows."""
     from fleetrisk.sources.live import read_feed
     from fleetrisk.sources.tables import table_path
 
     spark.conf.set("spark.sql.session.timeZone", "UTC")
-    return read_feed(spark, table_path(root, "live_alarm_feed"))
+    return read_feed(spark, table_path(root, "live_alarm_feed"), newest=newest)
+
+
+def live_metrics(spark: SparkSession, root: str, newest: bool = False) -> DataFrame:
+    """The landed live metric feed, or its newest part; a missing or empty feed reads as no rows."""
+    from fleetrisk.sources.live import read_feed
+    from fleetrisk.sources.tables import table_path
+
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    return read_feed(spark, table_path(root, "live_metric_feed"), LIVE_METRIC_FEED, newest)
 
 
 def metrics_have_ups(spark: SparkSession, root: str) -> bool:
@@ -63,16 +72,13 @@ def features(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> Da
 
 def current_fleet(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """The fleet over the stored predictions table when one exists, else over heuristic predictions."""
-    from pyspark.sql.utils import AnalysisException
-
     from fleetrisk.operators.scoring import PREDICTION_COLUMNS
     from fleetrisk.plans.fleet import fleet_view
     from fleetrisk.session import dataset_output
     from fleetrisk.sources.tables import table_path
 
-    try:
-        stored = spark.read.parquet(table_path(dataset_output(spark, root), "predictions"))
-    except AnalysisException:
+    stored = read_if_stored(spark, table_path(dataset_output(spark, root), "predictions"))
+    if stored is None:
         return fleet(spark, root, settings)
     preds = stored.select(*[c for c in PREDICTION_COLUMNS if c != "anomaly_score"])
     return fleet_view(preds, assets(spark, root))

@@ -12,6 +12,7 @@ from fleetrisk.operators import alarms as A
 from fleetrisk.operators import assets as AS
 from fleetrisk.operators import metrics as M
 from fleetrisk.operators import tickets as TK
+from fleetrisk.plans import history
 from fleetrisk.session import cut_lineage, dataset_output
 from fleetrisk.sources.tables import check_columns, read_raw, write_dataset
 from fleetrisk.settings import DEFAULT
@@ -81,6 +82,11 @@ def ups_metric_features(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
+def monthly_feature_history(spark: SparkSession, root: str) -> DataFrame:
+    """Each asset's features as they stood at every month start, with the critical tickets that followed."""
+    return history.monthly_feature_history(C.assets(spark, root), C.alarms(spark, root), C.tickets(spark, root), C.metrics(spark, root))
+
+
 FEATURE_INPUTS = ("fleet_assets", "device_alarms", "service_tickets", "device_daily_metrics")
 
 

@@ -190,12 +190,13 @@ def fleet_digest(spark: SparkSession, root: str) -> DataFrame:
     return digest(C.fleet(spark, root))
 
 
-def dashboard_report_refresh(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+def dashboard_report_refresh(spark: SparkSession, root: str, out_root: str | None = None, division: str = "Eastmere") -> DataFrame:
     """Recompute every dashboard report in one run, write each, and return a manifest (report, rows, path).
 
     Reports read the stored predictions table when there is one (from training,
     heuristic scoring or a score refresh), else heuristic predictions.
     """
+    from fleetrisk.plans.pages import fleet_digest
     from fleetrisk.session import new_run_dir
     from fleetrisk.sources.tables import write_dataset
 
@@ -220,7 +221,11 @@ def dashboard_report_refresh(spark: SparkSession, root: str, out_root: str | Non
         "device_list": R.device_list(fleet, None, None, ["CRITICAL", "HIGH", "MEDIUM", "LOW"]),
         "top_critical": R.top_critical(fleet),
         "daily_alarm_trend": daily_alarm_trend(alarms),
+        "building_action_plan": R.building_action_plan(fleet, division),
+        "division_action_list": R.division_action_list(fleet, division),
+        "fleet_digest": fleet_digest(fleet),
     }
+
     def land(item):
         name, df = item
         path = write_dataset(df, target, name)

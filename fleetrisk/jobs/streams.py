@@ -1,7 +1,8 @@
 """Streaming jobs over a dataset's live feeds, run until the landed files are processed.
 
 Progress and output tables live in the dataset's output folder, so running a
-job again resumes from its saved progress instead of starting over.
+job again resumes from its saved progress instead of starting over. A feed that
+doesn't exist yet counts as empty.
 """
 
 from __future__ import annotations
@@ -12,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetrisk.jobs import common as C
 from fleetrisk.session import dataset_output
-from fleetrisk.sources.tables import table_path
+from fleetrisk.sources.schemas import LIVE_ALARM_FEED, LIVE_METRIC_FEED
+from fleetrisk.sources.tables import read_if_stored, table_path
 from fleetrisk.streaming import live as S
 
 
@@ -27,26 +29,34 @@ def _paths(spark: SparkSession, root: str, name: str, feed: str) -> tuple[str, s
     return f"{base}/{name}", f"{base}/_progress/{name}-{tag}"
 
 
+def _stored_or_empty(spark: SparkSession, path: str, columns: str) -> DataFrame:
+    """The named columns of a stream's table, without rows as long as nothing has landed."""
+    empty = spark.createDataFrame([], f"struct<{columns}>")
+    stored = read_if_stored(spark, path)
+    return empty if stored is None else stored.select(*empty.columns)
+
+
 def live_alarm_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Stream landed live alarm batches into the conformed live-alarm table (each alarm once) and return it."""
     target, progress = _paths(spark, root, "live_alarms", "live_alarm_feed")
-    S.ingest_alarms(spark, table_path(root, "live_alarm_feed"), target, progress)
-    return S._read_or_none(spark, target) if S._read_or_none(spark, target) is not None else C.live_alarms(spark, root).limit(0)
+    if S.has_feed(spark, table_path(root, "live_alarm_feed")):
+        S.ingest_alarms(spark, table_path(root, "live_alarm_feed"), target, progress)
+    return _stored_or_empty(spark, target, LIVE_ALARM_FEED.simpleString()[7:-1] + ",batch_date:date")
 
 
 def live_metric_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Stream landed live metric batches, flagged with the live spike rule, into the conformed live-metric table and return it."""
     target, progress = _paths(spark, root, "live_metrics", "live_metric_feed")
-    S.ingest_metrics(spark, table_path(root, "live_metric_feed"), target, progress)
-    stored = S._read_or_none(spark, target)
-    cols = [f.name for f in S.LIVE_METRIC_FEED.fields] + ["anomaly_spike"]
-    return stored.select(*cols) if stored is not None else spark.createDataFrame([], S.LIVE_METRIC_FEED).limit(0)
+    if S.has_feed(spark, table_path(root, "live_metric_feed")):
+        S.ingest_metrics(spark, table_path(root, "live_metric_feed"), target, progress)
+    return _stored_or_empty(spark, target, LIVE_METRIC_FEED.simpleString()[7:-1] + ",anomaly_spike:boolean")
 
 
 def live_latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """Keep the snapshot table equal to the newest live alarm batch as batches land, and return it."""
     target, progress = _paths(spark, root, "latest_snapshot", "live_alarm_feed")
-    S.latest_snapshot(spark, table_path(root, "live_alarm_feed"), target, progress)
+    if S.has_feed(spark, table_path(root, "live_alarm_feed")):
+        S.latest_snapshot(spark, table_path(root, "live_alarm_feed"), target, progress)
     return S.read_snapshot(spark, target)
 
 
@@ -55,5 +65,6 @@ def live_alarm_daily_trend(spark: SparkSession, root: str) -> DataFrame:
     target, progress = _paths(spark, root, "daily_trend", "live_alarm_feed")
     # The running counts are numbered by micro-batch, so they belong to one progress folder.
     target = target + "-" + progress.rsplit("-", 1)[1]
-    S.daily_trend(spark, table_path(root, "live_alarm_feed"), C.assets(spark, root), target, progress)
+    if S.has_feed(spark, table_path(root, "live_alarm_feed")):
+        S.daily_trend(spark, table_path(root, "live_alarm_feed"), C.assets(spark, root), target, progress)
     return S.read_daily_trend(spark, target)

@@ -73,7 +73,24 @@ def metric_features(metrics: DataFrame, settings: Settings = DEFAULT, with_ups:
     With ``with_ups`` the four UPS summaries are computed in the same aggregate.
     """
     days = with_memory_trend(distinct_device_days(metrics)).withColumn("_spike", spike_flag(settings))
-    aggs = [
+    return days.groupBy("asset_id").agg(*reading_aggregates(), *(ups_aggregates() if with_ups else []))
+
+
+def live_metric_features(metrics: DataFrame, feed: DataFrame, settings: Settings = DEFAULT, with_ups: bool = False) -> DataFrame:
+    """The columns of :func:`metric_features` over the history and every live reading.
+
+    A live reading is one more row beside the history's row for its date. It is flagged
+    with the live spike rule and brings its own memory trend.
+    """
+    days = with_memory_trend(distinct_device_days(metrics)).withColumn("_spike", spike_flag(settings))
+    live = feed.withColumn("_spike", spike_flag(settings, use_errors=False))
+    rows = days.unionByName(live.drop("generated_at"), allowMissingColumns=True)
+    return rows.groupBy("asset_id").agg(*reading_aggregates(), *(ups_aggregates() if with_ups else []))
+
+
+def reading_aggregates() -> list[Column]:
+    """Sums and exact rounded means of readings with their spike flag and memory trend."""
+    return [
         F.count_if(F.col("_spike")).alias("log_anomaly_days"),
         F.sum("error_count").alias("log_error_total"),
         F.sum("warning_count").alias("log_warning_total"),
@@ -85,9 +102,6 @@ def metric_features(metrics: DataFrame, settings: Settings = DEFAULT, with_ups:
         exact_mean("memory_pressure_trend", 2).alias("memory_pressure_trend"),
         F.sum("open_change_requests").alias("open_change_requests"),
     ]
-    if with_ups:
-        aggs += ups_aggregates()
-    return days.groupBy("asset_id").agg(*aggs)
 
 
 def ups_aggregates() -> list[Column]:

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
 from fleetrisk.sources.schemas import OPTIONAL_COLUMNS, SCHEMAS
 
@@ -91,6 +92,16 @@ def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def read_if_stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if there is none or its folder holds no file."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as exc:
+        if any(m in str(exc) for m in ("PATH_NOT_FOUND", "Path does not exist", "UNABLE_TO_INFER_SCHEMA")):
+            return None
+        raise
+
+
 def read_table(spark: SparkSession, root: str, name: str, validate: bool = True) -> DataFrame:
     """Read table ``name`` from dataset ``root`` conformed to its declared schema."""
     raw = read_raw(spark, root, name)

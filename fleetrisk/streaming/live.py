@@ -13,22 +13,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from fleetrisk.operators.metrics import spike_flag
 from fleetrisk.sources.schemas import LIVE_ALARM_FEED, LIVE_METRIC_FEED
-from fleetrisk.sources.tables import MissingColumnError, conform
+from fleetrisk.sources.tables import MissingColumnError, conform, read_if_stored
 from fleetrisk.settings import DEFAULT, Settings
 
 #: The column that names the file a streamed row came from.
 FILE = "_file"
 
 
-def _is_file(spark: SparkSession, path: str) -> bool:
+def _file_status(spark: SparkSession, path: str):
+    """What is stored at ``path``, or None."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p) and fs.getFileStatus(p).isFile()
+    return fs.getFileStatus(p) if fs.exists(p) else None
+
+
+def has_feed(spark: SparkSession, path: str) -> bool:
+    """Whether a feed's file or folder exists yet."""
+    return _file_status(spark, path) is not None
 
 
 def stream_feed(spark: SparkSession, path: str, schema: T.StructType, files_per_trigger: int | None = None) -> DataFrame:
@@ -39,22 +44,14 @@ def stream_feed(spark: SparkSession, path: str, schema: T.StructType, files_per_
     reader = spark.readStream.schema(schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    if _is_file(spark, path):
+    status = _file_status(spark, path)
+    if status is not None and status.isFile():
         folder, name = path.rstrip("/").rsplit("/", 1)
         reader = reader.option("pathGlobFilter", name)
         path = folder
     return conform(reader.parquet(path).withColumn(FILE, F.input_file_name()), T.StructType([*schema.fields, T.StructField(FILE, T.StringType())]))
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as exc:
-        if any(m in str(exc) for m in ("PATH_NOT_FOUND", "Path does not exist", "UNABLE_TO_INFER_SCHEMA")):
-            return None
-        raise
-
-
 def checked(batch: DataFrame, schema: T.StructType) -> DataFrame:
     """``batch`` without its file names, after making sure that each of its files has every declared column."""
     spark = batch.sparkSession
@@ -82,7 +79,7 @@ def ingest_alarms(spark: SparkSession, feed: str, target: str, checkpoint: str,
         dates = [r[0] for r in rows.select("batch_date").distinct().collect()]
         if not dates:
             return
-        stored = _read_or_none(spark, target)
+        stored = read_if_stored(spark, target)
         if stored is not None:
             seen = stored.where(F.col("batch_date").isin(dates)).select("alarm_id")
             rows = rows.join(seen, "alarm_id", "left_anti")
@@ -100,7 +97,7 @@ def ingest_metrics(spark: SparkSession, feed: str, target: str, checkpoint: str,
         dates = [r[0] for r in rows.select("batch_date").distinct().collect()]
         if not dates:
             return
-        stored = _read_or_none(spark, target)
+        stored = read_if_stored(spark, target)
         if stored is not None:
             seen = stored.where(F.col("batch_date").isin(dates)).select("asset_id", "generated_at")
             rows = rows.join(seen, ["asset_id", "generated_at"], "left_anti")
@@ -183,7 +180,7 @@ def daily_trend(spark: SparkSession, feed: str, assets: DataFrame, target: str,
         dates = [r[0] for r in rows.select("batch_date").distinct().collect()]
         if not dates:
             return
-        seen = _read_or_none(spark, f"{target}/seen")
+        seen = read_if_stored(spark, f"{target}/seen")
         if seen is not None:
             earlier = seen.where((F.col("epoch") < epoch) & F.col("batch_date").isin(dates)).select("alarm_id")
             rows = rows.join(earlier, "alarm_id", "left_anti")
@@ -202,7 +199,7 @@ def daily_trend(spark: SparkSession, feed: str, assets: DataFrame, target: str,
 
 def read_daily_trend(spark: SparkSession, target: str) -> DataFrame:
     """The live daily trend: partial counts of every micro-batch summed per division and day."""
-    counts = _read_or_none(spark, f"{target}/counts")
+    counts = read_if_stored(spark, f"{target}/counts")
     if counts is None:
         return spark.createDataFrame([], "division string, day date, alarm_count bigint")
     return counts.groupBy("division", "day").agg(F.sum("alarm_count").cast("long").alias("alarm_count"))

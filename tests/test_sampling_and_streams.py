@@ -5,10 +5,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from fleetrisk.jobs import live, streams
 from fleetrisk.operators import alarms as A
 from fleetrisk.operators.isolation_forest import fit_forest
 from fleetrisk.plans import models as M
 from fleetrisk.sources.schemas import LIVE_ALARM_FEED
+from fleetrisk.sources.live import latest_batch, read_feed
 from fleetrisk.streaming import live as S
 
 
@@ -73,3 +75,26 @@ def test_trend_does_not_shuffle_the_history(spark):
     assert {r.division: sum(x.alarm_count for x in found if x.division == r.division) for r in found} == {"South": 11, "North": 21}
     south = [r for r in found if r.division == "South"]
     assert len(south) == 31 and south[0].daily_mean == pytest.approx(11 / 31)
+
+
+def test_feeds_that_do_not_exist_yet_are_empty(spark, tmp_path, data_dir):
+    root = tmp_path / "fleet"
+    root.mkdir()
+    for table in ("fleet_assets", "device_daily_metrics"):
+        (root / f"{table}.parquet").symlink_to(f"{data_dir}/sf0.001/{table}.parquet")
+    alarms, metrics = streams.live_alarm_ingest(spark, str(root)), streams.live_metric_ingest(spark, str(root))
+    assert alarms.columns[-1] == "batch_date" and metrics.columns[-1] == "anomaly_spike"
+    for empty in (alarms, metrics, streams.live_latest_snapshot(spark, str(root)), streams.live_alarm_daily_trend(spark, str(root))):
+        assert empty.isEmpty()
+    history = live.live_or_history_metrics(spark, str(root))
+    assert history.count() == spark.read.parquet(f"{root}/device_daily_metrics.parquet").count()
+    assert history.where("anomaly_spike is null or generated_at is not null").isEmpty()
+
+
+def test_newest_batch_is_read_from_its_partition_alone(spark, tmp_path):
+    feed = str(tmp_path / "feed")
+    for minute in (5, 50, 20):
+        spark.createDataFrame([alarm(minute, minute)], LIVE_ALARM_FEED).withColumn("batch_epoch", F.unix_seconds("generated_at")).write.mode("append").partitionBy("batch_epoch").parquet(feed)
+    newest = latest_batch(read_feed(spark, feed, newest=True))
+    assert [r.alarm_id for r in newest.collect()] == ["L50"]
+    assert "PartitionFilters: [isnotnull(batch_epoch" in newest._jdf.queryExecution().executedPlan().toString()
