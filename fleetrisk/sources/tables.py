@@ -31,12 +31,34 @@ def nan_to_null(c: Column) -> Column:
     return F.nanvl(c, F.lit(None).cast("double"))
 
 
+#: How dates and times look in tables that store them as text, in UTC.
+TEXT_FORMS = {"date": r"^\d{4}-\d\d-\d\d$", "timestamp": r"^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(\.\d{1,6})?$"}
+
+
+def with_typed_dates(df: DataFrame, schema: T.StructType, table: str = "table") -> DataFrame:
+    """``df`` with declared dates and timestamps that are stored as text turned into such.
+
+    Text is read as UTC whatever the session's time zone. Text that is no date or time
+    fails when it is read, with an error that names the table and column.
+    """
+    typed = {}
+    for f in schema.fields:
+        kind = f.dataType.simpleString()
+        if kind in TEXT_FORMS and f.name in df.columns and df.schema[f.name].dataType == T.StringType():
+            text = F.col(f.name)
+            value = F.when(text.rlike(TEXT_FORMS[kind]), (F.concat(text, F.lit("Z")) if kind == "timestamp" else text).try_cast(kind))
+            problem = F.raise_error(F.concat(F.lit(f"{table}.{f.name} holds text that is no {kind}: "), text)).cast(kind)
+            typed[f.name] = F.when(text.isNotNull(), F.coalesce(value, problem))
+    return df.withColumns(typed) if typed else df
+
+
 def conform(df: DataFrame, schema: T.StructType, optional: tuple[str, ...] = (), table: str = "table") -> DataFrame:
     """Select the declared columns with their declared types.
 
     Missing optional columns become typed NULLs; missing required ones raise
     :class:`MissingColumnError`.  Doubles have NaN turned into NULL.
     """
+    df = with_typed_dates(df, schema, table)
     present = set(df.columns)
     missing = [f.name for f in schema.fields if f.name not in present and f.name not in optional]
     if missing:
@@ -82,6 +104,8 @@ def _compatible(actual: T.DataType, declared: T.DataType) -> bool:
         return True
     if isinstance(declared, T.TimestampType) and isinstance(actual, T.TimestampNTZType):
         return True
+    if isinstance(declared, (T.TimestampType, T.DateType)) and isinstance(actual, T.StringType):
+        return True
     return False
 
 
