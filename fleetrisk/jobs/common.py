@@ -70,6 +70,21 @@ def features(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> Da
     )
 
 
+def live_features(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
+    """The feature table with every landed live alarm and metric reading counted in."""
+    from fleetrisk.sources.live import alarms_with_live
+
+    return build_features(
+        assets(spark, root),
+        alarms_with_live(alarms(spark, root), live_alarms(spark, root)),
+        tickets(spark, root),
+        metrics(spark, root),
+        with_ups=metrics_have_ups(spark, root),
+        settings=settings,
+        readings=live_metrics(spark, root),
+    )
+
+
 def current_fleet(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """The fleet over the stored predictions table when one exists, else over heuristic predictions."""
     from fleetrisk.operators.scoring import PREDICTION_COLUMNS

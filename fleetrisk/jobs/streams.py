@@ -10,12 +10,14 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetrisk.jobs import common as C
 from fleetrisk.session import dataset_output
 from fleetrisk.sources.schemas import LIVE_ALARM_FEED, LIVE_METRIC_FEED
 from fleetrisk.sources.tables import read_if_stored, table_path
 from fleetrisk.streaming import live as S
+from fleetrisk.streaming.compaction import FILE_BYTES, finish_packing, pack_days
 
 
 def _paths(spark: SparkSession, root: str, name: str, feed: str) -> tuple[str, str]:
@@ -39,6 +41,7 @@ def _stored_or_empty(spark: SparkSession, path: str, columns: str) -> DataFrame:
 def live_alarm_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Stream landed live alarm batches into the conformed live-alarm table (each alarm once) and return it."""
     target, progress = _paths(spark, root, "live_alarms", "live_alarm_feed")
+    finish_packing(spark, target)
     if S.has_feed(spark, table_path(root, "live_alarm_feed")):
         S.ingest_alarms(spark, table_path(root, "live_alarm_feed"), target, progress)
     return _stored_or_empty(spark, target, LIVE_ALARM_FEED.simpleString()[7:-1] + ",batch_date:date")
@@ -47,11 +50,27 @@ def live_alarm_ingest(spark: SparkSession, root: str) -> DataFrame:
 def live_metric_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Stream landed live metric batches, flagged with the live spike rule, into the conformed live-metric table and return it."""
     target, progress = _paths(spark, root, "live_metrics", "live_metric_feed")
+    finish_packing(spark, target)
     if S.has_feed(spark, table_path(root, "live_metric_feed")):
         S.ingest_metrics(spark, table_path(root, "live_metric_feed"), target, progress)
     return _stored_or_empty(spark, target, LIVE_METRIC_FEED.simpleString()[7:-1] + ",anomaly_spike:boolean")
 
 
+def live_table_compaction(spark: SparkSession, root: str, before: str = "2027-01-01", file_bytes: int = FILE_BYTES) -> DataFrame:
+    """Read both live feeds to their end, then pack the days before ``before`` of the conformed tables into fewer files.
+
+    One row per table and day, with its rows and its files before and after.
+    """
+    live_alarm_ingest(spark, root)
+    live_metric_ingest(spark, root)
+    result = spark.createDataFrame([], "table_name string, batch_date date, row_count long, files_before long, files_after long")
+    for name, feed in (("live_alarms", "live_alarm_feed"), ("live_metrics", "live_metric_feed")):
+        packed = pack_days(spark, _paths(spark, root, name, feed)[0], before, file_bytes)
+        if packed is not None:
+            result = result.union(packed.select(F.lit(name), "batch_date", "row_count", "files_before", "files_after"))
+    return result
+
+
 def live_latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """Keep the snapshot table equal to the newest live alarm batch as batches land, and return it."""
     target, progress = _paths(spark, root, "latest_snapshot", "live_alarm_feed")

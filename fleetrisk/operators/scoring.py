@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetrisk.functions.numeric import round_half_even
-from fleetrisk.functions.risk import classify_probability, recommended_action, risk_level
+from fleetrisk.functions.risk import classify_probability, level_rank, recommended_action, risk_level
 from fleetrisk.operators.assets import lifecycle_columns
 from fleetrisk.settings import DEFAULT, Settings
 
@@ -44,6 +44,16 @@ def classify_risk(df: DataFrame, col: str = "failure_probability", thresholds: d
     return df.withColumn(col, rounded).withColumn("risk_level", level).withColumn("recommended_action", action)
 
 
+def level_changes(previous: DataFrame, current: DataFrame) -> DataFrame:
+    """Each asset's probability and risk level in two predictions tables, and whether the level went ``up`` or ``down``."""
+    before = previous.select("asset_id", F.col("failure_probability").alias("previous_probability"), F.col("risk_level").alias("previous_risk_level"))
+    both = before.join(current.select("asset_id", "failure_probability", "risk_level"), "asset_id")
+    # The most severe level has the lowest rank.
+    step = level_rank(F.col("risk_level")) - level_rank(F.col("previous_risk_level"))
+    change = F.when(step < 0, "up").when(step > 0, "down").otherwise("same")
+    return both.select("asset_id", "previous_probability", "failure_probability", "previous_risk_level", "risk_level", change.alias("level_change"))
+
+
 def heuristic_probability(assets: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """Per asset: the delivered ``fail_score`` rescaled onto [0.05, 0.95] as ``failure_probability``."""
     scaled = minmax_rescale(

@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from fleetrisk.functions.numeric import round_half_even
 from fleetrisk.operators.alarms import alarm_features
 from fleetrisk.operators.assets import asset_base
-from fleetrisk.operators.metrics import metric_features
+from fleetrisk.operators.metrics import live_metric_features, metric_features
 from fleetrisk.operators.tickets import ticket_features
 from fleetrisk.settings import DEFAULT, MODEL_INPUTS, Settings
 
@@ -38,6 +38,7 @@ def build_features(
     metrics: DataFrame,
     with_ups: bool = True,
     settings: Settings = DEFAULT,
+    readings: DataFrame | None = None,
 ) -> DataFrame:
     """One row per registered asset with its register, alarm, ticket and metric features.
 
@@ -46,11 +47,15 @@ def build_features(
     ``alarm_to_ticket_ratio`` is tickets over alarms (4 dp, 0 without alarms).
     Afterwards every NULL number becomes 0; text keeps its NULLs.  Without
     ``with_ups`` (metrics lacking the UPS columns) the four UPS summaries are left out.
+    Live ``readings``, if given, count beside the daily metrics.
     """
     base = asset_base(assets, settings.as_of)
     af = alarm_features(alarms, settings)
     tf = ticket_features(tickets, settings)
-    mf = metric_features(metrics, settings, with_ups=with_ups)
+    if readings is None:
+        mf = metric_features(metrics, settings, with_ups=with_ups)
+    else:
+        mf = live_metric_features(metrics, readings, settings, with_ups=with_ups)
     feat = base.join(af, "asset_id", "left").join(tf, "asset_id", "left").join(mf, "asset_id", "left")
     return fill_numeric(alarm_ticket_ratio(feat))
 

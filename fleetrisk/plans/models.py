@@ -74,9 +74,9 @@ def gbt(settings: Settings = DEFAULT, rounds: int | None = None) -> GBTClassifie
     )
 
 
-def _assembled(matrix: DataFrame) -> DataFrame:
-    va = VectorAssembler(inputCols=INPUTS, outputCol="features")
-    return va.transform(matrix.withColumn("label", F.col("will_fail").cast("double")))
+def _assembled(matrix: DataFrame, inputs: list[str], label: str) -> DataFrame:
+    va = VectorAssembler(inputCols=inputs, outputCol="features")
+    return va.transform(matrix.withColumn("label", F.col(label).cast("double")))
 
 
 # Rows per partition of the classifier's training input.  Boosting runs a few
@@ -85,24 +85,31 @@ def _assembled(matrix: DataFrame) -> DataFrame:
 ROWS_PER_TRAINING_PARTITION = 200_000
 
 
-def fit_classifier(train: DataFrame, settings: Settings = DEFAULT, rounds: int | None = None) -> GBTClassificationModel:
-    """Fit the classifier on (asset_id, will_fail, model inputs) rows."""
-    data = _assembled(train).select("asset_id", "features", "label")
+def fit_classifier(
+    train: DataFrame,
+    settings: Settings = DEFAULT,
+    rounds: int | None = None,
+    inputs: list[str] = INPUTS,
+    label: str = "will_fail",
+    keys: tuple[str, ...] = ("asset_id",),
+) -> GBTClassificationModel:
+    """Fit the classifier on rows that ``keys`` tell apart, with a 0/1 label and the model inputs."""
+    data = _assembled(train, inputs, label).select(*keys, "features", "label")
     n = data.count()
     parts = max(1, -(-n // ROWS_PER_TRAINING_PARTITION))
-    # Rows are laid out by a hash of asset_id, so the fit does not depend on how
+    # Rows are laid out by a hash of their keys, so the fit does not depend on how
     # the input happened to be partitioned.
-    data = data.repartition(parts, "asset_id").sortWithinPartitions("asset_id").drop("asset_id").persist()
+    data = data.repartition(parts, *keys).sortWithinPartitions(*keys).drop(*keys).persist()
     try:
         return gbt(settings, rounds).fit(data)
     finally:
         data.unpersist()
 
 
-def failure_probability(model: GBTClassificationModel, matrix: DataFrame) -> DataFrame:
-    """(asset_id, failure_probability): the model's probability of class 1, unrounded."""
-    scored = model.transform(_assembled(matrix))
-    return scored.select("asset_id", vector_to_array("probability")[1].alias("failure_probability"))
+def failure_probability(model: GBTClassificationModel, matrix: DataFrame, inputs: list[str] = INPUTS, label: str = "will_fail") -> DataFrame:
+    """asset_id, the label, and the model's probability of class 1 as ``failure_probability``, unrounded."""
+    scored = model.transform(_assembled(matrix, inputs, label))
+    return scored.select("asset_id", label, vector_to_array("probability")[1].alias("failure_probability"))
 
 
 def importance_table(spark: SparkSession, model: GBTClassificationModel) -> DataFrame:
@@ -122,8 +129,7 @@ def fold_assignment(matrix: DataFrame, folds: int = 5, seed: int = 42, label: st
 def _fold_auc(dealt: DataFrame, k: int, settings: Settings, rounds: int | None) -> tuple[int, int, float | None]:
     model = fit_classifier(dealt.where(F.col("fold") != k), settings, rounds)
     held = dealt.where(F.col("fold") == k)
-    scored = failure_probability(model, held).join(held.select("asset_id", "will_fail"), "asset_id")
-    row = roc_auc(scored).first()
+    row = roc_auc(failure_probability(model, held)).first()
     return k, int(row["positives"] + row["negatives"]), row["auc"]
 
 
@@ -174,7 +180,7 @@ def train(features: DataFrame, settings: Settings = DEFAULT, rounds: int | None
     holdout = pool.submit(fit_classifier, split.where(F.col("split") == "train").drop("split"), settings, rounds)
     cv = pool.submit(cross_validated_auc, matrix, settings, rounds, pool) if with_cv else None
     model = holdout.result()
-    prob = failure_probability(model, matrix)
+    prob = failure_probability(model, matrix).drop("will_fail")
     test = prob.join(split.where(F.col("split") == "test").select("asset_id", "will_fail"), "asset_id")
     quality = classification_metrics(test.withColumn("failure_probability", round_half_even("failure_probability", 4)))
     auc = roc_auc(test)
@@ -185,6 +191,11 @@ def train(features: DataFrame, settings: Settings = DEFAULT, rounds: int | None
     return TrainingResult(preds, importance_table(spark, model), metrics, folds, stats, nodes, model)
 
 
+def fingerprint(matrix: DataFrame) -> DataFrame:
+    """One row that is equal for equal tables of model inputs, whatever the order of their rows."""
+    return matrix.agg(F.count("*").alias("rows"), F.sum(F.xxhash64(*matrix.columns).cast("decimal(38,0)")).alias("values"))
+
+
 def save_models(result: TrainingResult, path: str) -> None:
     """Store the scaler statistics and the forest as Parquet, and the classifier with MLlib."""
     result.stats.write.mode("overwrite").parquet(f"{path}/scaler")
@@ -219,4 +230,4 @@ def score_with_saved(features: DataFrame, path: str, settings: Settings = DEFAUL
     stats, nodes, model = load_models(spark, path)
     matrix = feature_matrix(features)
     anomaly, _ = IF.anomaly_scores(standardize(matrix, stats), INPUTS, nodes=nodes)
-    return build_predictions(features, failure_probability(model, matrix), anomaly, settings)
+    return build_predictions(features, failure_probability(model, matrix).drop("will_fail"), anomaly, settings)
