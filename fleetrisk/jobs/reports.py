@@ -197,12 +197,12 @@ def dashboard_report_refresh(spark: SparkSession, root: str, out_root: str | Non
     heuristic scoring or a score refresh), else heuristic predictions.
     """
     from fleetrisk.plans.pages import fleet_digest
-    from fleetrisk.session import new_run_dir
+    from fleetrisk.session import cut_lineage, new_run_dir
     from fleetrisk.sources.tables import write_dataset
 
     target = out_root or new_run_dir(spark, "dashboard")
-    fleet = C.current_fleet(spark, root).persist()
-    health = FL.fleet_health_view(fleet, C.features(spark, root)).persist()
+    fleet = cut_lineage(C.current_fleet(spark, root))
+    health = cut_lineage(FL.fleet_health_view(fleet, C.features(spark, root)))
     tickets = C.tickets(spark, root)
     alarms = C.alarms(spark, root)
     reports = {
@@ -234,6 +234,4 @@ def dashboard_report_refresh(spark: SparkSession, root: str, out_root: str | Non
     # Independent reports are written as concurrent Spark jobs.
     with ThreadPoolExecutor(max_workers=8) as pool:
         manifest = list(pool.map(land, reports.items()))
-    fleet.unpersist()
-    health.unpersist()
     return spark.createDataFrame(manifest, "report string, rows bigint, path string")

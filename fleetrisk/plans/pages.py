@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetrisk.functions.risk import risk_text
 from fleetrisk.operators.alarms import daily_alarm_trend
 from fleetrisk.operators.ordering import sequence_number
 from fleetrisk.plans import reports as R
@@ -89,7 +90,7 @@ def device_health_report(
 ) -> DataFrame:
     """The device-health page over the filtered fleet: KPIs, network and UPS health, bands, distributions and the list."""
     chosen = filter_fleet(fleet, divisions, device_types, risk_levels)
-    chosen_health = health.join(chosen.select("asset_id"), "asset_id", "left_semi")
+    chosen_health = filter_fleet(health, divisions, device_types, risk_levels)
     return _union([
         section("kpis", R.fleet_kpis(chosen)),
         section("network_health", R.network_health(chosen_health)),
@@ -136,7 +137,7 @@ def fleet_digest(fleet: DataFrame, k: int = 10) -> DataFrame:
         F.array_join(
             F.transform(
                 F.sort_array(F.collect_list(F.struct(F.negative("failure_probability").alias("p"), "asset_id", "division", "device_type", "failure_probability"))),
-                lambda r: F.format_string("%s (%s, %s) %.1f%%", r["asset_id"], r["division"], r["device_type"], r["failure_probability"] * 100),
+                lambda r: F.format_string("%s (%s, %s) %s", r["asset_id"], r["division"], r["device_type"], risk_text(r["failure_probability"])),
             ),
             "; ",
         ).alias("top_critical")

@@ -120,7 +120,7 @@ def test_training_meets_quality_and_reloads(spark, sf001):
     assert len(imp) == 29 and abs(sum(r.importance for r in imp) - 1.0) <= 0.003
     assert "fail_score" not in {r.feature for r in imp}
     folds = result.fold_aucs.collect()
-    assert len(folds) == 5 and all(r.auc is None or 0 <= r.auc <= 1 for r in folds)
+    assert len(folds) == 5 and sum(r.auc for r in folds) / 5 >= 0.70
     path = os.path.join(tempfile.mkdtemp(prefix="run-"), "models")
     M.save_models(result, path)
     again = M.score_with_saved(feats, path)
