@@ -52,6 +52,14 @@ def test_changed_tables_lead_to_a_new_fit(spark, dataset, monkeypatch):
     fits = []
     monkeypatch.setattr(J, "failure_model_training", lambda *_: fits.append(1))
     assert J.feature_importance(spark, dataset).count() == 29 and not fits
+    report = {r.metric: r.value for r in J.training_quality_report(spark, dataset).collect()}
+    tested = report["tp"] + report["fp"] + report["fn"] + report["tn"]
+    assert not fits and tested < C.assets(spark, dataset).count()
+    assert report["precision"] == (report["tp"] / (report["tp"] + report["fp"]) if report["tp"] + report["fp"] else 0)
+    # A fold of so small a fleet may hold no failing device; it then has no area.
+    folds = [report[f"fold_{k}_auc"] for k in range(1, 6)]
+    known = [auc for auc in folds if auc is not None]
+    assert report["cv_auc_mean"] == pytest.approx(sum(known) / len(known))
     tickets = C.tickets(spark, dataset).limit(50).toPandas()
     spark.createDataFrame(tickets, C.tickets(spark, dataset).schema).write.parquet(f"{dataset}/fewer")
     monkeypatch.setattr(C, "tickets", lambda *_: spark.read.parquet(f"{dataset}/fewer"))
