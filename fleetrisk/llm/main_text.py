@@ -4,6 +4,10 @@ A page is a row of text blocks. Evidence from a block's own markup, links and
 length says how costly it is to take it for boilerplate or for content; blocks
 next to each other, in the page or under one parent, are costly to part. The
 cheapest division of the page follows from a maximum flow.
+
+An element whose name, class, id or role speaks of boilerplate counts against all
+text inside it. Such marks also stand on wrappers of whole pages, so a mark weighs
+less the less text the page has elsewhere.
 """
 
 from __future__ import annotations
@@ -30,6 +34,8 @@ HIDDEN = frozenset("script style template noscript title textarea select option
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 BOILERPLATE = frozenset("nav footer aside form menu dialog".split())
 CONTENT = frozenset("article main".split())
+#: Class, id and role of these say what else the page has, not what they are.
+UNMARKED = frozenset("html body article main".split())
 #: Elements that end an open paragraph or item of the same kind.
 SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 #: Words in class, id or role that mark boilerplate.
@@ -38,25 +44,43 @@ MARKS = re.compile(
     r"pagination|popup|promo\w*|related|replies|respond|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|toolbar|widget)(?=$|[\s_-]|\d)",
     re.IGNORECASE,
 )
-CERTAIN = 100
+#: What a mark costs: more than the longest text in an article and its neighbours speak for.
+MARKED = 24
+#: What it adds to stand in an article.
+IN_CONTENT = 6
+#: Text in an article counts so many times when a page is searched for text outside a mark.
+CONTENT_WEIGHT = 4
 NEXT_TO = 2
 SAME_PARENT = 2
 
 
+@dataclass
+class Mark:
+    """A marked element: the mark around it, whether it is never a wrapper unless an article is inside, and the weight of its text without and with inner marks."""
+
+    around: int
+    certain: bool
+    has_article: bool = False
+    own: int = 0
+    whole: int = 0
+
+
 @dataclass
 class Block:
     parent: int
-    leaning: int
+    content: bool
+    mark: int
     pieces: list[str] = field(default_factory=list)
     linked: int = 0
 
 
 class _Page(HTMLParser):
-    """Collects the blocks of one page. Open elements are kept as (name, number, leaning)."""
+    """Collects the blocks of one page. Open elements are kept as (name, number, whether in an article, innermost mark)."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open = [("", 0, 0)]
+        self.open = [("", 0, False, 0)]
+        self.marks = [Mark(0, False)]
         self.elements = 0
         self.hidden = 0
         self.links = 0
@@ -72,32 +96,35 @@ class _Page(HTMLParser):
             return
         if tag in BLOCKS:
             self.fresh = True
-            if any(name == "p" for name, _, _ in self.open[-8:]):
+            if any(name == "p" for name, *_ in self.open[-8:]):
                 self._close("p")
         for name in SIBLINGS.get(tag, ()):
             if self.open[-1][0] == name:
                 self._close(name)
-        leaning = self.open[-1][2]
-        if tag in BOILERPLATE or (tag == "header" and leaning <= 0) or any(value and name in ("class", "id", "role") and MARKS.search(value) for name, value in attrs):
-            leaning = -CERTAIN
-        elif tag in CONTENT and leaning > -CERTAIN:
-            leaning = 6
+        _, _, content, mark = self.open[-1]
+        named = tag not in UNMARKED and any(value and name in ("class", "id", "role") and MARKS.search(value) for name, value in attrs)
+        certain = tag in BOILERPLATE - {"form"} or (tag == "header" and not content)
+        if named or certain or tag == "form":
+            self.marks.append(Mark(mark, certain))
+            mark = len(self.marks) - 1
+        elif tag in CONTENT:
+            content = self.marks[mark].has_article = True
         self.elements += 1
-        self.open.append((tag, self.elements, leaning))
+        self.open.append((tag, self.elements, content, mark))
         self.hidden += tag in HIDDEN
         self.links += tag == "a"
 
     def handle_endtag(self, tag):
         if tag in BLOCKS:
             self.fresh = True
-        if any(name == tag for name, _, _ in self.open):
+        if any(name == tag for name, *_ in self.open):
             self._close(tag)
 
     def _close(self, tag: str) -> None:
         """Close elements up to the innermost ``tag``; a paragraph doesn't reach out of its block."""
         for k in range(len(self.open) - 1, 0, -1):
             if self.open[k][0] == tag:
-                for name, _, _ in self.open[k:]:
+                for name, *_ in self.open[k:]:
                     self.hidden -= name in HIDDEN
                     self.links -= name == "a"
                 del self.open[k:]
@@ -113,19 +140,42 @@ class _Page(HTMLParser):
                 return
             around = next((e for e in reversed(self.open) if e[0] in BLOCKS), self.open[0])
             at = self.open.index(around)
-            self.blocks.append(Block(self.open[max(at - 1, 0)][1], self.open[-1][2]))
+            self.blocks.append(Block(self.open[max(at - 1, 0)][1], *self.open[-1][2:]))
             self.fresh = False
         self.blocks[-1].pieces.append(data)
         if self.links:
             self.blocks[-1].linked += len(data)
 
 
-def _preference(block: Block, text: str) -> int:
+def _mark_costs(marks: list[Mark], blocks: list[Block], texts: list[str]) -> list[int]:
+    """What each mark costs the text inside it.
+
+    From the largest element to the smallest, each is compared with the text found
+    outside all marks so far. One that holds most of the page is a wrapper; its
+    mark costs little, and its own text is text outside marks for the others.
+    """
+    for block, text in zip(blocks, texts, strict=True):
+        marks[block.mark].own += max(len(text) - block.linked, 0) * (CONTENT_WEIGHT if block.content else 1)
+    for mark in marks:
+        mark.whole = mark.own
+    for mark in reversed(marks[1:]):
+        marks[mark.around].whole += mark.whole
+        marks[mark.around].has_article |= mark.has_article
+    costs = [0] * len(marks)
+    free = marks[0].own
+    for k in sorted(range(1, len(marks)), key=lambda k: -marks[k].whole):
+        mark = marks[k]
+        cost = min(MARKED, 4 * MARKED * free // (free + mark.whole)) if mark.whole and (mark.has_article or not mark.certain) else MARKED
+        costs[k] = max(costs[mark.around], cost)
+        if costs[k] < MARKED // 2:
+            free += mark.own
+    return costs
+
+
+def _preference(block: Block, text: str, cost: int) -> int:
     """How much a block looks like content: its surroundings, its length and its share of links."""
-    if block.leaning <= -CERTAIN:
-        return -CERTAIN
-    words = text.count(" ") + 1
-    return block.leaning + min(words // 2, 12) + (1 if text[-1] in ".!?:;\"'”»…。" else 0) - 3 - 8 * block.linked // max(len(text), 1)
+    ending = 1 if text[-1] in ".!?:;\"'”»…。" else 0
+    return IN_CONTENT * block.content - cost + min((text.count(" ") + 1) // 2, 12) + ending - 3 - 8 * block.linked // max(len(text), 1)
 
 
 def main_text(html: str) -> str:
@@ -148,7 +198,8 @@ def main_text(html: str) -> str:
             pair = (last[block.parent], k)
             links[pair] = links.get(pair, 0) + SAME_PARENT
         last[block.parent] = k
-    content = source_side([_preference(b, t) for b, t in zip(blocks, texts, strict=True)], links)
+    costs = _mark_costs(page.marks, blocks, texts)
+    content = source_side([_preference(b, t, costs[b.mark]) for b, t in zip(blocks, texts, strict=True)], links)
     return "\n".join(t for t, kept in zip(texts, content, strict=True) if kept)
 
 

@@ -22,6 +22,25 @@ def test_page_without_semantic_elements():
     assert H.main_text(html) == f"{text}\nShort one.\n{text}"
 
 
+def test_marks_on_wrappers_of_the_page():
+    text = "This long paragraph belongs to the article and has many words, as articles do."
+    rest = "<p>We use cookies to make this page better for you and for everyone else.</p>"
+    around = f"<nav><a href=x>Home</a></nav><div class='cookie-notice'>{rest}</div>%s<footer><p>Someone holds all rights to these many words and to all the others.</footer>"
+    article = f"<p>{text}<p>Short one.<p>{text}"
+    comments = f"<div id='comments'><p>{text} I liked it.</div>"
+    wanted = f"{text}\nShort one.\n{text}"
+    for inner in (
+        f"<article class='post comments-open'>{article}{comments}</article>",
+        f"<main class='menu-open'>{article}</main>{comments}",
+        f"<div class='has-sidebar'><article>{article}</article>{comments}</div>",
+        f"<div class='has-sidebar'><div class='social share'><div>{article}</div>{comments}</div></div>",
+        f"<header><article>{article}</article></header>",
+    ):
+        page = around % inner
+        for html in (f"<body>{page}", f"<html class='no-ads'><body class='has-sidebar'>{page}", f"<body><form action='x'>{page}</form>"):
+            assert H.main_text(html) == wanted, html
+
+
 def test_minimum_cut_against_all_divisions():
     pick = random.Random(5)
     for _ in range(300):
