@@ -19,15 +19,23 @@ from fleetrisk.llm.near_duplicates import near_duplicates
 from fleetrisk.llm.secrets import mask_secrets, with_secrets
 from fleetrisk.session import new_run_dir
 
+#: A long text contradicts its label when another language is closer by so much, of 2 at most.
+CLEAR_LEAD = 0.2
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, dataset_root: str) -> DataFrame:
-    """Drop documents without a recognisable language and those whose text contradicts their ``lang``.
+    """Drop documents without letters and those whose text clearly contradicts their ``lang``.
 
-    A missing ``lang`` is filled in.
+    Short texts say less about their language, so theirs must be further from the
+    label. A missing ``lang`` is filled in. Without any labelled text to learn
+    from, all documents stay as they are.
     """
-    found = identify_languages(docs, *fit_profiles(docs), kept=tuple(docs.columns), added=("_found", "_score"))
-    agrees = (F.col("_found") != UNDETERMINED) & (F.coalesce("lang", "_found") == F.col("_found"))
-    return found.where(agrees).withColumn("lang", F.col("_found")).select(*docs.columns)
+    languages, profiles = fit_profiles(docs)
+    if not profiles.any():
+        return docs
+    found = identify_languages(docs, languages, profiles, kept=tuple(docs.columns), added=("_found", "_score", "_lead"), label="lang")
+    contradicts = F.coalesce(F.col("_lead") > CLEAR_LEAD + 1 / F.sqrt(F.length("text")), F.lit(False))
+    return found.where((F.col("_found") != UNDETERMINED) & ~contradicts).withColumn("lang", F.coalesce("lang", "_found")).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, dataset_root: str) -> DataFrame:

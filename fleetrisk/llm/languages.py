@@ -124,7 +124,15 @@ def fit_profiles(labelled: DataFrame, per_language: int = FIT_PER_LANGUAGE) -> t
     return languages, profiles.astype(np.float32)
 
 
-def _predicted(languages: list[str], profiles: np.ndarray, kept: list[str], added: tuple[str, str]):
+def _leads(similar: np.ndarray, labels: pa.Array, languages: list[str]) -> pa.Array:
+    """How far the best language is ahead of the labelled one; null without a label or a profile for it."""
+    number = {language: k for k, language in enumerate(languages)}
+    own = np.array([number.get(label, -1) for label in labels.to_pylist()], dtype=np.int64)
+    lead = similar.max(axis=1) - similar[np.arange(len(own)), own] if languages else np.zeros(len(own))
+    return pa.array(lead.astype(np.float64), mask=own < 0)
+
+
+def _predicted(languages: list[str], profiles: np.ndarray, kept: list[str], added: tuple[str, ...], label: str | None):
     names = np.array([*languages, UNDETERMINED], dtype=object)
     # An angle to what sets a language apart from the others' mean decides; the score is the plain cosine.
     apart = profiles - (profiles.mean(axis=0) if len(languages) > 1 else 0)
@@ -134,26 +142,38 @@ def _predicted(languages: list[str], profiles: np.ndarray, kept: list[str], adde
         for batch in slices(batches, "text", _SLICE_BYTES):
             vectors = text_vectors(batch.column("text"))
             known = vectors.any(axis=1) & bool(languages)
-            best = np.where(known, (vectors @ apart.T).argmax(axis=1) if languages else -1, -1)
+            similar = vectors @ apart.T
+            best = np.where(known, similar.argmax(axis=1) if languages else -1, -1)
             score = np.where(known, np.einsum("ij,ij->i", vectors, profiles[best]) if languages else 0, 0)
             found = [pa.array(names[best], pa.string()), pa.array(np.clip(score, 0, 1).astype(np.float64))]
+            if label:
+                found.append(_leads(similar, batch.column(label), languages))
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), *found], [*kept, *added])
 
     return run
 
 
 def identify_languages(
-    documents: DataFrame, languages: list[str], profiles: np.ndarray, kept: tuple[str, ...] = ("doc_id",), added: tuple[str, str] = ("lang_pred", "score")
+    documents: DataFrame,
+    languages: list[str],
+    profiles: np.ndarray,
+    kept: tuple[str, ...] = ("doc_id",),
+    added: tuple[str, ...] = ("lang_pred", "score"),
+    label: str | None = None,
 ) -> DataFrame:
     """The columns ``kept`` of every row with the language of its whole text and a score.
 
     The score is the cosine between text and profile, from 0 to 1. A null text, a
     text without letters, and every text when no profile was learned get ``und``
     and 0. Equal texts get equal results.
+
+    With ``label``, one of the columns kept, a third name in ``added`` holds how much
+    closer the text is to the language found than to its label, from 0 to 2. It is
+    null for rows without a label or with one that has no profile.
     """
     rows = documents.select(*dict.fromkeys([*kept, "text"]))
-    schema = T.StructType([*(rows.schema[c] for c in kept), T.StructField(added[0], T.StringType()), T.StructField(added[1], T.DoubleType())])
-    return rows.mapInArrow(_predicted(languages, profiles, list(kept), added), schema)
+    schema = T.StructType([*(rows.schema[c] for c in kept), T.StructField(added[0], T.StringType()), *(T.StructField(c, T.DoubleType()) for c in added[1:])])
+    return rows.mapInArrow(_predicted(languages, profiles, list(kept), added, label), schema)
 
 
 def held_out(doc_id: Column) -> Column:

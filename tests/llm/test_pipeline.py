@@ -27,6 +27,28 @@ def test_every_stage_takes_effect(spark, sf001):
     assert encoded.count() > 0 and encoded.where("not lossless").count() == 0
 
 
+def test_only_clear_contradictions_of_the_label_are_dropped(spark, data_dir):
+    import corpus_pipeline as P
+
+    docs = spark.read.parquet(f"{data_dir}/sf0.1/documents.parquet").where("lang is not null and text rlike '[a-z]'").select("doc_id", "text", "lang")
+    # Beginnings of texts as short documents, and wrong labels, are made up for this test.
+    short = docs.where("doc_id % 10 = 0").selectExpr("-1 - doc_id", "substring(text, 1, 12)", "lang").where("text rlike '[a-z]'")
+    wrong = docs.where("doc_id % 50 = 1 and length(text) > 200").selectExpr("doc_id + 1000000000", "text", "if(lang = 'en', 'de', 'en')")
+    kept = P.keep_known_languages(spark, docs.union(short).union(wrong), "").select("doc_id")
+    assert short.toDF(*docs.columns).join(kept, "doc_id", "left_anti").count() == 0
+    # A few texts of this table are labelled de or fr and written in English.
+    assert {r.doc_id for r in docs.join(kept, "doc_id", "left_anti").collect()} == {969, 1110, 2306, 8304}
+    assert wrong.toDF(*docs.columns).join(kept, "doc_id").count() < 0.05 * wrong.count()
+
+
+def test_all_documents_stay_without_labels_to_learn_from(spark):
+    import corpus_pipeline as P
+
+    docs = spark.createDataFrame([(1, "the cat", None), (2, "12", None), (3, None, None)], "doc_id long, text string, lang string")
+    assert P.keep_known_languages(spark, docs, "").count() == 3
+    assert P.keep_known_languages(spark, docs.union(spark.createDataFrame([(4, "7", "en")], docs.schema)), "").count() == 4
+
+
 def test_odd_rows_pass_through(spark, tmp_path):
     import corpus_pipeline as P
 
