@@ -3,16 +3,13 @@
 from __future__ import annotations
 
 import json
+from collections import defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetrisk.session import cut_lineage
-
-#: A call that still moves after so many rounds waits for itself.
-MOST_ROUNDS = 32
 _TYPES = {"string": str, "boolean": bool, "object": dict, "array": list, "integer": int, "number": (int, float)}
 
 
@@ -51,26 +48,67 @@ def canonical_json(value) -> str:
     return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
 
 
+def ordered_calls(turns: dict[str, int | None], waits: dict[str, set[str]]) -> dict[str, tuple[int | None, int | None]]:
+    """``after_turn, step`` for the calls of one conversation, or two times None for calls without a place.
+
+    A call comes after the latest turn among its own and those of all calls that it
+    waits for, directly or not. Calls after the same turn are numbered along their
+    longest chain; those that wait for each other, and those behind them, get no number.
+    """
+    waiting = defaultdict(list)
+    for call, others in waits.items():
+        for other in others & turns.keys():
+            waiting[other].append(call)
+    after: dict[str, int | None] = {}
+    for latest in sorted(turns, key=lambda call: (turns[call] is not None, turns[call] or 0), reverse=True):
+        reached = [latest]
+        while reached:
+            if (call := reached.pop()) not in after:
+                after[call] = turns[latest]
+                reached += waiting[call]
+    open_waits = {call: sum(other in turns and after[other] == after[call] for other in waits.get(call, ())) for call in turns}
+    step = {call: 0 for call in turns}
+    ready = [call for call in turns if not open_waits[call]]
+    placed = {}
+    while ready:
+        call = ready.pop()
+        placed[call] = after[call], step[call]
+        for behind in waiting[call]:
+            if after[behind] == after[call]:
+                step[behind] = max(step[behind], step[call] + 1)
+                open_waits[behind] -= 1
+                if not open_waits[behind]:
+                    ready.append(behind)
+    return {call: placed.get(call, (None, None)) for call in turns}
+
+
+def _ordered(table: pa.Table) -> pa.Table:
+    turns, waits = {}, {}
+    for row in table.to_pylist():
+        turns[row["call_id"]] = row["turn"]
+        waits[row["call_id"]] = set(row["others"])
+    places = ordered_calls(turns, waits)
+    columns = [table.column("conv_id"), pa.array(places, pa.string()), *(pa.array([p[k] for p in places.values()], t) for k, t in enumerate((pa.int64(), pa.int32())))]
+    return pa.table(columns, ["conv_id", "call_id", "after_turn", "step"])
+
+
 def call_order(calls: DataFrame) -> DataFrame:
     """``conv_id, call_id, after_turn, step``: a place for every call behind all calls it waits for.
 
-    A call stands at its own turn unless it waits for a later one; then it
-    follows that one. Each round moves the calls whose place is still too early,
-    so chains in their natural order take a single round. Calls that wait for
+    A call stands at its own turn unless it waits for one of the same or a later
+    turn; then it follows that one, however long the chain. Calls that wait for
     each other have a null place. Calls waited for that don't exist are ignored.
+
+    Where all calls wait for earlier turns, their turns are their order. Only the
+    other conversations are brought together, each in one task, with ids and turns alone.
     """
-    waits = calls.select("conv_id", "call_id", F.explode("waits_for").alias("other")).distinct()
-    place = F.struct(F.col("turn").alias("after_turn"), F.lit(0).alias("step")).alias("place")
-    places = cut_lineage(calls.groupBy("conv_id", "call_id").agg(F.min("turn").alias("turn")).select("conv_id", "call_id", place))
-    for _ in range(MOST_ROUNDS):
-        others = places.select("conv_id", F.col("call_id").alias("other"), F.struct("place.after_turn", (F.col("place.step") + 1).alias("step")).alias("behind"))
-        least = waits.join(others, ["conv_id", "other"]).groupBy("conv_id", "call_id").agg(F.max("behind").alias("behind"))
-        moved = places.join(least, ["conv_id", "call_id"], "left").select("conv_id", "call_id", F.greatest("place", "behind").alias("place"), (F.col("behind") > F.col("place")).alias("moves"))
-        moved = cut_lineage(moved)
-        places = moved.select("conv_id", "call_id", "place")
-        if moved.where("moves").isEmpty():
-            return places.select("conv_id", "call_id", "place.*")
-    return moved.select("conv_id", "call_id", *(F.when(F.coalesce("moves", F.lit(False)), None).otherwise(F.col(f"place.{c}")).alias(c) for c in ("after_turn", "step")))
+    single = calls.groupBy("conv_id", "call_id").agg(F.min("turn").alias("turn"), F.array_distinct(F.flatten(F.collect_list("waits_for"))).alias("others"))
+    waits = single.select("conv_id", F.col("turn").alias("own"), F.explode("others").alias("call_id"))
+    late = waits.join(single.select("conv_id", "call_id", "turn"), ["conv_id", "call_id"]).where("own is null or turn >= own")
+    late = late.select("conv_id").distinct()
+    in_order = single.join(late, "conv_id", "left_anti").select("conv_id", "call_id", F.col("turn").cast("long").alias("after_turn"), F.lit(0).alias("step"))
+    others = single.join(late, "conv_id", "left_semi").select("conv_id", "call_id", F.col("turn").cast("long").alias("turn"), "others")
+    return in_order.union(others.groupBy("conv_id").applyInArrow(_ordered, "conv_id long, call_id string, after_turn long, step int"))
 
 
 def _written(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

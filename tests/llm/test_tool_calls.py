@@ -40,6 +40,21 @@ def test_links_order_and_validation(spark):
     assert json.loads(found[1, "b"].messages)[1]["content"] is None
 
 
+def test_long_chains_keep_their_order(spark):
+    schema = "conv_id long, call_id string, turn long, waits_for array<string>"
+    chain = [(1, f"c{k}", 1, [f"c{k + 1}"] if k < 99 else []) for k in range(100)]
+    late = [(2, "c1", 1, ["last"]), *((2, f"c{k}", k, [f"c{k - 1}"]) for k in range(2, 41)), (2, "last", 90, None)]
+    cycle = [(3, "a", 1, ["b"]), (3, "b", 2, ["a"]), (3, "behind", 1, ["a"]), (3, "later", 7, ["a"]), (3, "self", 8, ["self"]), (3, "free", 3, [])]
+    unknown = [(4, "a", None, ["b"]), (4, "b", None, []), (4, "c", None, ["d"]), (4, "d", 5, [])]
+    found = {(r.conv_id, r.call_id): (r.after_turn, r.step) for r in T.call_order(spark.createDataFrame(chain + late + cycle + unknown, schema)).collect()}
+    assert len(found) == len(chain + late + cycle + unknown)
+    assert [found[1, f"c{k}"] for k in range(100)] == [(1, 99 - k) for k in range(100)]
+    assert [found[2, c] for c in ("last", *(f"c{k}" for k in range(1, 41)))] == [(90, k) for k in range(41)]
+    assert [found[3, c] for c in ("a", "b", "behind", "self")] == [(None, None)] * 4
+    assert (found[3, "later"], found[3, "free"]) == ((7, 0), (3, 0))
+    assert [found[4, c] for c in "abcd"] == [(None, 1), (None, 0), (5, 1), (5, 0)]
+
+
 def test_empty_tables(spark):
     found = T.link_tool_calls(spark.createDataFrame([], CALLS), spark.createDataFrame([], RESULTS), spark.createDataFrame([], "name string, schema string"))
     assert found.count() == 0
