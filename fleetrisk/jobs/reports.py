@@ -190,9 +190,10 @@ def fleet_digest(spark: SparkSession, root: str) -> DataFrame:
     return digest(C.fleet(spark, root))
 
 
-def dashboard_report_refresh(spark: SparkSession, root: str, out_root: str | None = None, division: str = "Eastmere") -> DataFrame:
+def dashboard_report_refresh(spark: SparkSession, root: str, out_root: str | None = None, division: str | None = None) -> DataFrame:
     """Recompute every dashboard report in one run, write each, and return a manifest (report, rows, path).
 
+    The action plan and action list cover all divisions unless one is named.
     Reports read the stored predictions table when there is one (from training,
     heuristic scoring or a score refresh), else heuristic predictions.
     """

@@ -299,11 +299,21 @@ def action_queue(fleet: DataFrame, level: str | None = None) -> DataFrame:
     )
 
 
-def building_action_plan(fleet: DataFrame, division: str = "Eastmere") -> DataFrame:
-    """One division's assets needing action, most urgent first, with building and issue summary."""
-    d = display_columns(_needs_action(fleet.where(F.col("division") == F.lit(division)), None))
-    return d.orderBy("_level_rank", F.desc("failure_probability"), "asset_id").select(
-        "asset_id", "building", "device_type", "risk_level", "failure_probability", "issue_summary", "tier", "required_action"
+def _of_division(fleet: DataFrame, division: str | None) -> tuple[DataFrame, list[str]]:
+    """Assets needing action in one division, or in all when None, and the columns that name and order the divisions."""
+    if division is None:
+        return display_columns(_needs_action(fleet, None)), ["division"]
+    return display_columns(_needs_action(fleet.where(F.col("division") == F.lit(division)), None)), []
+
+
+def building_action_plan(fleet: DataFrame, division: str | None = "Eastmere") -> DataFrame:
+    """One division's assets needing action, most urgent first, with building and issue summary.
+
+    None stands for all divisions, one after the other, with a leading ``division`` column.
+    """
+    d, named = _of_division(fleet, division)
+    return d.orderBy(*named, "_level_rank", F.desc("failure_probability"), "asset_id").select(
+        *named, "asset_id", "building", "device_type", "risk_level", "failure_probability", "issue_summary", "tier", "required_action"
     )
 
 
@@ -320,10 +330,13 @@ LIST_COLUMNS = (
 )
 
 
-def division_action_list(fleet: DataFrame, division: str = "Eastmere") -> DataFrame:
-    """One division's assets needing action by probability (then asset id), with display columns."""
-    d = display_columns(_needs_action(fleet.where(F.col("division") == F.lit(division)), None))
-    return d.orderBy(F.desc("failure_probability"), "asset_id").select(*LIST_COLUMNS)
+def division_action_list(fleet: DataFrame, division: str | None = "Eastmere") -> DataFrame:
+    """One division's assets needing action by probability (then asset id), with display columns.
+
+    None stands for all divisions, one after the other, with a leading ``division`` column.
+    """
+    d, named = _of_division(fleet, division)
+    return d.orderBy(*named, F.desc("failure_probability"), "asset_id").select(*named, *LIST_COLUMNS)
 
 
 def device_list(

@@ -97,6 +97,10 @@ def test_refresh_writes_every_report(spark, data_dir, tmp_path):
     assets = spark.read.parquet(f"{root}/fleet_assets.parquet")
     assert written["device_list"].rows == assets.count() and written["division_kpis"].rows == assets.select("division").distinct().count()
     assert written["fleet_kpis"].rows == written["fleet_digest"].rows == 1
+    queue = {(r.division, r.asset_id) for r in spark.read.parquet(written["action_queue"].path).collect()}
+    assert len({division for division, _ in queue}) > 1
+    for name in ("building_action_plan", "division_action_list"):
+        assert {(r.division, r.asset_id) for r in spark.read.parquet(written[name].path).collect()} == queue
 
 
 def test_folds_are_balanced(spark):
