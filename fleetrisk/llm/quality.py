@@ -24,6 +24,8 @@ from fleetrisk.llm.text_arrays import shingle_hashes, slices, utf8, word_hashes,
 
 LEAST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
+#: Short texts can't have much entropy in bits. This share of the most that their number of tokens allows is enough.
+ENOUGH_ENTROPY = 0.7
 SYMBOLS = b"#*$%&|<>"
 
 
@@ -53,7 +55,7 @@ BANDS = {
 
 _COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 _SCHEMA = pa.schema(
-    [("doc_id", pa.int64()), *((name, pa.int64()) for name in _COUNTS), ("script", pa.string()), *((name, pa.float64()) for name in ("chars_per_token", "byte_share", "token_entropy"))]
+    [("doc_id", pa.int64()), *((name, pa.int64()) for name in _COUNTS), ("script", pa.string()), *((name, pa.float64()) for name in ("chars_per_token", "byte_share", "token_entropy", "entropy_share"))]
 )
 
 
@@ -132,17 +134,18 @@ def measure_texts(documents: DataFrame, ranks: bytes) -> DataFrame:
             fits = []
             for text in batch.column("text").to_pylist():
                 if not text:
-                    fits.append(("latin", 0.0, 0.0, 0.0))
+                    fits.append(("latin", 0.0, 0.0, 0.0, 0.0))
                     continue
                 tokens = np.array(encoding.encode_ordinary(text), dtype=np.int64)
                 share = np.unique(tokens, return_counts=True)[1] / len(tokens)
-                fits.append((main_script(text), len(text) / len(tokens), float(lone[tokens].mean()), float(-(share * np.log2(share)).sum())))
+                entropy = float(-(share * np.log2(share)).sum())
+                fits.append((main_script(text), len(text) / len(tokens), float(lone[tokens].mean()), entropy, entropy / float(np.log2(max(len(tokens), 2)))))
             counts = count_rules(batch.column("text"))
             columns = [batch.column("doc_id"), *(pa.array(counts[name], pa.int64()) for name in _COUNTS)]
             yield pa.RecordBatch.from_arrays([*columns, *(pa.array(list(c)) for c in zip(*fits, strict=True))], schema=_SCHEMA)
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        run, "doc_id long, " + ", ".join(f"{name} long" for name in _COUNTS) + ", script string, chars_per_token double, byte_share double, token_entropy double"
+        run, "doc_id long, " + ", ".join(f"{name} long" for name in _COUNTS) + ", script string, chars_per_token double, byte_share double, token_entropy double, entropy_share double"
     )
 
 
@@ -151,15 +154,17 @@ def judge_quality(documents: DataFrame, ranks: bytes, bands: dict[str, Bands] |
 
     ``base_failed`` holds for texts of fewer than 50 words and for texts more than
     half of whose words stand in repeated runs of three. ``kept`` needs a text to
-    pass that and to lie within its script's bands. Equal texts get equal verdicts.
+    pass that and to lie within its script's bands; the least entropy is waived for
+    texts that come close to what their number of tokens allows. Equal texts get equal verdicts.
     """
     measured = measure_texts(documents, ranks)
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
     fits = F.lit(False)
     for script, b in (bands or BANDS).items():
-        within = F.col("chars_per_token").between(b.least_chars, b.most_chars) & (F.col("byte_share") <= b.most_bytes) & (F.col("token_entropy") >= b.least_entropy)
+        varied = (F.col("token_entropy") >= b.least_entropy) | (F.col("entropy_share") >= ENOUGH_ENTROPY)
+        within = F.col("chars_per_token").between(b.least_chars, b.most_chars) & (F.col("byte_share") <= b.most_bytes) & varied
         fits = fits | ((F.col("script") == script) & within)
-    return measured.withColumn("base_failed", failed).withColumn("kept", ~failed & fits)
+    return measured.withColumn("base_failed", failed).withColumn("kept", ~failed & fits).drop("entropy_share")
 
 
 def document_quality(spark: SparkSession, dataset_root: str, tokenizer_dir: str | None = None) -> DataFrame:

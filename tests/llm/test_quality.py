@@ -34,6 +34,18 @@ def test_documents(spark, sf001):
     assert sum(poor) / len(poor) < 0.35
 
 
+def test_short_clean_passages_are_kept(spark):
+    text = """The rain came over the hills in the morning, and the river rose with the rain. The people of the village took the animals
+    to the hills, and the children went with the animals. In the evening the rain was over, and the people went to the river
+    to see the fields. The fields were under the water, but the houses were dry. The next day the water went down, and the
+    people and the animals came back to the village."""
+    words = text.split()
+    passages = [(n, " ".join(words[:n])) for n in range(50, 81, 5)]
+    found = Q.judge_quality(spark.createDataFrame([*passages, (1, "one two three four five, " * 11)], "doc_id long, text string"), Q.read_ranks(RANKS)).collect()
+    assert min(r.token_entropy for r in found if r.doc_id > 1) < 5
+    assert {r.doc_id for r in found if r.kept} == {n for n, _ in passages}
+
+
 def test_odd_rows(spark):
     texts = [None, "", " \n\t", "a b c a b c", "x\nx\n\n \n \nx", "é🙂 ##", "the " * 50000, "\x0b\x0c a\x85b", "Слово за слово. " * 3, "文字"]
     rows = [(k, t, 7) for k, t in enumerate(texts)] + [(None, "a", 7), (0, None, 7)]
