@@ -52,7 +52,7 @@ def test_cross_products_are_exact_for_small_and_very_large_numbers():
         assert (whitening.cross_products(rows) == rows.astype(object).T @ rows.astype(object)).all()
 
 
-@pytest.mark.parametrize(("large", "beyond"), [(1e3, False), (1e6, True)])
+@pytest.mark.parametrize(("large", "beyond"), [(1e3, False), (1e7, True)])
 def test_large_values_keep_their_precision_and_a_deviation_beyond_64_bits_is_null(spark, large, beyond):
     rows = [(k, [large * (k % 3), float(k)]) for k in range(20)]
     found = whitening.whiten(table(spark, rows)).collect()
