@@ -22,6 +22,7 @@ from fleetrisk.operators.evaluation import classification_metrics, roc_auc
 from fleetrisk.operators.ordering import seeded_key, sequence_number
 from fleetrisk.operators.sampling import stratified_split
 from fleetrisk.operators.scoring import build_predictions
+from fleetrisk.sources.versions import complete_version, current_version, new_version, storage
 from fleetrisk.settings import DEFAULT, MODEL_INPUTS, Settings
 
 INPUTS = list(MODEL_INPUTS)
@@ -34,18 +35,21 @@ class MissingModelError(FileNotFoundError):
 def scaler_stats(matrix: DataFrame, cols: list[str] = INPUTS) -> DataFrame:
     """One row: mean and population standard deviation of every input column.
 
-    Sums are taken over decimals, so they don't depend on the order of the rows.
-    A column with a single value has a deviation of exactly 0.
+    Means come first and then the distances from them, so values that are large but
+    close together keep their deviation. Sums are taken over decimals and don't
+    depend on the order of the rows. A column with a single value has a deviation of 0.
     """
-    aggs = []
-    for c in cols:
-        value = F.col(c).cast("double")
-        n = F.count(value)
-        mean = F.sum(value.cast("decimal(38,12)")).cast("double") / F.nullif(n, F.lit(0))
-        square = F.sum((value * value).cast("decimal(38,12)")).cast("double") / F.nullif(n, F.lit(0))
-        sd = F.when(F.min(value) == F.max(value), 0.0).otherwise(F.sqrt(F.greatest(square - mean * mean, F.lit(0.0))))
-        aggs += [mean.alias(f"{c}__mean"), sd.alias(f"{c}__sd")]
-    return matrix.agg(*aggs)
+    # One row for each value keeps the aggregates few, whatever the number of columns.
+    values = matrix.select(F.posexplode(F.array(*[F.col(c).cast("double") for c in cols])).alias("at", "value"))
+    mean = F.sum(F.col("value").cast("decimal(38,12)")).cast("double") / F.nullif(F.count("value"), F.lit(0))
+    known = values.groupBy("at").agg(mean.alias("mean"), (F.max("value") - F.min("value")).alias("span"))
+    by_column = known.agg(F.map_from_entries(F.collect_list(F.struct("at", F.struct("mean", "span"))))).scalar()
+    # As a share of the span, every distance fits the decimal whatever the column's scale.
+    away = values.withColumn("known", by_column[F.col("at")]).withColumn("share", F.try_divide(F.col("value") - F.col("known.mean"), F.col("known.span")))
+    spread = F.sqrt(F.sum((F.col("share") * F.col("share")).cast("decimal(38,20)")).cast("double") / F.nullif(F.count("value"), F.lit(0)))
+    found = away.groupBy("at").agg(F.max("known.mean").alias("mean"), F.coalesce(spread * F.max("known.span"), F.lit(0.0)).alias("sd"))
+    stats = found.agg(F.map_from_entries(F.collect_list(F.struct("at", F.struct("mean", "sd")))).alias("stats"))
+    return stats.select(*[F.col("stats")[k][s].alias(f"{c}__{s}") for k, c in enumerate(cols) for s in ("mean", "sd")])
 
 
 def standardize(matrix: DataFrame, stats: DataFrame, cols: list[str] = INPUTS, key: str = "asset_id") -> DataFrame:
@@ -79,12 +83,6 @@ def _assembled(matrix: DataFrame, inputs: list[str], label: str) -> DataFrame:
     return va.transform(matrix.withColumn("label", F.col(label).cast("double")))
 
 
-# Rows per partition of the classifier's training input.  Boosting runs a few
-# Spark jobs per tree level and round, so tiny partitions cost scheduling time
-# without adding parallelism; large inputs still spread over many partitions.
-ROWS_PER_TRAINING_PARTITION = 200_000
-
-
 def fit_classifier(
     train: DataFrame,
     settings: Settings = DEFAULT,
@@ -92,11 +90,16 @@ def fit_classifier(
     inputs: list[str] = INPUTS,
     label: str = "will_fail",
     keys: tuple[str, ...] = ("asset_id",),
+    partition_rows: int = 200_000,
 ) -> GBTClassificationModel:
-    """Fit the classifier on rows that ``keys`` tell apart, with a 0/1 label and the model inputs."""
+    """Fit the classifier on rows that ``keys`` tell apart, with a 0/1 label and the model inputs.
+
+    Boosting runs a few Spark jobs per tree level and round, so partitions of fewer
+    than ``partition_rows`` rows would cost scheduling time without adding parallelism.
+    """
     data = _assembled(train, inputs, label).select(*keys, "features", "label")
     n = data.count()
-    parts = max(1, -(-n // ROWS_PER_TRAINING_PARTITION))
+    parts = max(1, -(-n // partition_rows))
     # Rows are laid out by a hash of their keys, so the fit does not depend on how
     # the input happened to be partitioned.
     data = data.repartition(parts, *keys).sortWithinPartitions(*keys).drop(*keys).persist()
@@ -196,24 +199,27 @@ def fingerprint(matrix: DataFrame) -> DataFrame:
     return matrix.agg(F.count("*").alias("rows"), F.sum(F.xxhash64(*matrix.columns).cast("decimal(38,0)")).alias("values"))
 
 
-def save_models(result: TrainingResult, path: str) -> None:
-    """Store the scaler statistics and the forest as Parquet, and the classifier with MLlib."""
-    result.stats.write.mode("overwrite").parquet(f"{path}/scaler")
-    result.nodes.write.mode("overwrite").parquet(f"{path}/forest")
-    result.model.write().overwrite().save(f"{path}/classifier")
-
+def save_models(result: TrainingResult, path: str, trained_on: DataFrame | None = None) -> None:
+    """Store scaler, forest and classifier as one version, in use only when all are there.
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p)
+    ``trained_on``, if given, is the :func:`fingerprint` of the tables they were fitted on.
+    """
+    spark = result.stats.sparkSession
+    folder = new_version(spark, path)
+    result.stats.write.parquet(f"{folder}/scaler")
+    result.nodes.write.parquet(f"{folder}/forest")
+    result.model.write().save(f"{folder}/classifier")
+    if trained_on is not None:
+        trained_on.write.parquet(f"{folder}/trained_on")
+    complete_version(spark, folder)
 
 
 def load_models(spark: SparkSession, path: str):
-    """(scaler stats, forest nodes, classifier); raises naming the first missing one."""
+    """(scaler stats, forest nodes, classifier) of the newest complete version; raises naming the first missing one."""
+    path = current_version(spark, path) or path
     for name in ("scaler", "forest", "classifier"):
-        if not _exists(spark, f"{path}/{name}"):
+        fs, place = storage(spark, f"{path}/{name}")
+        if not fs.exists(place):
             raise MissingModelError(f"saved {name} not found at {path}/{name}")
     return (
         spark.read.parquet(f"{path}/scaler"),

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from fleetrisk.sources.schemas import OPTIONAL_COLUMNS, SCHEMAS
+from fleetrisk.sources.versions import complete_version, current_version, new_version
 
 
 class MissingColumnError(ValueError):
@@ -117,9 +118,9 @@ def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def read_if_stored(spark: SparkSession, path: str) -> DataFrame | None:
-    """The Parquet table at ``path``, or None if there is none or its folder holds no file."""
+    """The Parquet table at ``path``, in its newest version if it has several, or None if there is none or its folder holds no file."""
     try:
-        return spark.read.parquet(path)
+        return spark.read.parquet(current_version(spark, path) or path)
     except AnalysisException as exc:
         if any(m in str(exc) for m in ("PATH_NOT_FOUND", "Path does not exist", "UNABLE_TO_INFER_SCHEMA")):
             return None
@@ -141,10 +142,15 @@ def has_columns(spark: SparkSession, root: str, name: str, columns) -> bool:
 
 
 def write_dataset(df: DataFrame, root: str, name: str, partition_by: list[str] | None = None) -> str:
-    """Replace table ``name`` under ``root`` with ``df``; returns the path written."""
-    path = table_path(root, name)
-    writer = df.write.mode("overwrite")
+    """Replace table ``name`` under ``root`` with ``df``, which may read the old one; returns the path written.
+
+    :func:`read_if_stored` gives the new table once it is complete, and the old one until then.
+    """
+    spark = df.sparkSession
+    path = new_version(spark, table_path(root, name))
+    writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+    complete_version(spark, path)
     return path
