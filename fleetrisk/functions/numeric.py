@@ -33,6 +33,12 @@ def exact_sum(c: Column | str) -> Column:
     return F.sum(c.cast(SUM_DECIMAL))
 
 
+def rounded_ratio(total: Column, n: Column, places: int) -> Column:
+    """An exact total over a count, rounded half to even at ``places`` decimals; NULL if the count is 0."""
+    scaled = F.try_divide((total * F.lit(int(10**places))).cast("double"), n.cast("double"))
+    return F.rint(scaled) / F.lit(float(10**places))
+
+
 def exact_mean(c: Column | str, places: int | None = None) -> Column:
     """Mean over non-NULL values from an exact decimal sum.
 
@@ -43,9 +49,7 @@ def exact_mean(c: Column | str, places: int | None = None) -> Column:
     n = F.count(c)
     if places is None:
         return F.try_divide(total.cast("double"), n.cast("double"))
-    scale = float(10**places)
-    scaled = F.try_divide((total * F.lit(int(10**places))).cast("double"), n.cast("double"))
-    return F.rint(scaled) / F.lit(scale)
+    return rounded_ratio(total, n, places)
 
 
 def clip(c: Column, lo: float, hi: float) -> Column:

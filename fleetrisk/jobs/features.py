@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
-from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from fleetrisk.jobs import common as C
 from fleetrisk.operators import alarms as A
@@ -13,8 +13,9 @@ from fleetrisk.operators import assets as AS
 from fleetrisk.operators import metrics as M
 from fleetrisk.operators import tickets as TK
 from fleetrisk.plans import history
-from fleetrisk.session import cut_lineage, dataset_output
-from fleetrisk.sources.tables import check_columns, read_raw, write_dataset
+from fleetrisk.plans.features import build_features
+from fleetrisk.session import dataset_output
+from fleetrisk.sources.tables import read_table, write_dataset
 from fleetrisk.settings import DEFAULT
 
 
@@ -93,17 +94,17 @@ FEATURE_INPUTS = ("fleet_assets", "device_alarms", "service_tickets", "device_da
 def feature_build(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Validate the four inputs, build the feature table and replace the stored one.
 
-    Returns the rows written (materialised once in the checkpoint folder, so a
-    later rebuild of the stored table cannot change this result). Logs the
-    input and output row counts.
+    Rows are counted while the table is written. The table ``features_row_counts``
+    beside it says how many each input and the result had. Returns the table as
+    stored; building it again makes a new version and doesn't change this result.
     """
-    raws = {name: read_raw(spark, root, name) for name in FEATURE_INPUTS}
-    for name, raw in raws.items():
-        check_columns(raw, name)
-    with ThreadPoolExecutor(max_workers=len(raws)) as pool:
-        counts = dict(zip(raws, pool.map(lambda df: df.count(), raws.values())))
-    feats = cut_lineage(C.features(spark, root))
+    inputs = [read_table(spark, root, name) for name in FEATURE_INPUTS]
+    counts = {name: Observation(name) for name in (*FEATURE_INPUTS, "features")}
+    rows = F.count(F.lit(1)).alias("rows")
+    counted = [df.observe(counts[name], rows) for name, df in zip(FEATURE_INPUTS, inputs, strict=True)]
+    feats = build_features(*counted, with_ups=C.metrics_have_ups(spark, root)).observe(counts["features"], rows)
     target = out_root or dataset_output(spark, root)
-    write_dataset(feats, target, "features")
-    C.log.info("feature_build inputs %s; features %d rows x %d columns", counts, feats.count(), len(feats.columns))
-    return feats
+    path = write_dataset(feats, target, "features")
+    found = [(name, seen.get["rows"]) for name, seen in counts.items()]
+    write_dataset(spark.createDataFrame(found, "table_name string, row_count long").coalesce(1), target, "features_row_counts")
+    return spark.read.parquet(path)

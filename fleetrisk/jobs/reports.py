@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from fleetrisk.jobs import common as C
 from fleetrisk.operators.alarms import daily_alarm_trend
@@ -229,8 +230,9 @@ def dashboard_report_refresh(spark: SparkSession, root: str, out_root: str | Non
 
     def land(item):
         name, df = item
-        path = write_dataset(df, target, name)
-        return name, spark.read.parquet(path).count(), path
+        rows = Observation()
+        path = write_dataset(df.observe(rows, F.count(F.lit(1)).alias("rows")), target, name)
+        return name, rows.get["rows"], path
 
     # Independent reports are written as concurrent Spark jobs.
     with ThreadPoolExecutor(max_workers=8) as pool:

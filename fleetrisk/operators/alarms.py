@@ -63,7 +63,8 @@ def recent_alarms(alarms: DataFrame, days: int) -> DataFrame:
     return alarms.where(F.col("division").isNotNull() & (F.col("timestamp") >= times[F.col("division")] - F.make_dt_interval(F.lit(days))))
 
 
-def _counted_by_day(recent: DataFrame) -> DataFrame:
+def count_by_day(recent: DataFrame) -> DataFrame:
+    """Alarms per division and day, with every day from its first to its last, and the daily mean."""
     counts = recent.groupBy("division", F.to_date("timestamp").alias("day")).agg(F.count(F.lit(1)).alias("n"))
     by_division = counts.groupBy("division").agg(
         F.min("day").alias("first"), F.max("day").alias("last"), F.sum("n").alias("all"), F.map_from_entries(F.collect_list(F.struct("day", "n"))).alias("held")
@@ -83,12 +84,12 @@ def daily_trend(scoped: DataFrame, days: int = 30) -> DataFrame:
     averages over those rows, zeros included.  At most ``days + 1`` rows per
     division.
     """
-    return _counted_by_day(recent_alarms(scoped, days))
+    return count_by_day(recent_alarms(scoped, days))
 
 
 def daily_alarm_trend(alarms: DataFrame, days: int = 30) -> DataFrame:
     """Per-division daily alarm counts for the alarm history, by its own division column."""
-    return _counted_by_day(distinct_alarms(recent_alarms(alarms, days), ["division", "timestamp"]))
+    return count_by_day(distinct_alarms(recent_alarms(alarms, days), ["division", "timestamp"]))
 
 
 def scope_by_division(alarms: DataFrame, division: str) -> DataFrame:

@@ -10,6 +10,11 @@ checkpointed progress this gives the same final tables after any restart.
 
 from __future__ import annotations
 
+import re
+
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,10 +24,6 @@ from fleetrisk.sources.schemas import LIVE_ALARM_FEED, LIVE_METRIC_FEED
 from fleetrisk.sources.tables import MissingColumnError, conform, read_if_stored
 from fleetrisk.settings import DEFAULT, Settings
 
-#: The column that names the file a streamed row came from.
-FILE = "_file"
-
-
 def _file_status(spark: SparkSession, path: str):
     """What is stored at ``path``, or None."""
     jvm = spark.sparkContext._jvm
@@ -31,6 +32,15 @@ def _file_status(spark: SparkSession, path: str):
     return fs.getFileStatus(p) if fs.exists(p) else None
 
 
+def _folder_and_pattern(spark: SparkSession, path: str) -> tuple[str, str]:
+    """The folder to stream and the file names to take from it."""
+    status = _file_status(spark, path)
+    if status is not None and status.isFile():
+        folder, name = path.rstrip("/").rsplit("/", 1)
+        return folder, name
+    return path, "*"
+
+
 def has_feed(spark: SparkSession, path: str) -> bool:
     """Whether a feed's file or folder exists yet."""
     return _file_status(spark, path) is not None
@@ -44,23 +54,45 @@ def stream_feed(spark: SparkSession, path: str, schema: T.StructType, files_per_
     reader = spark.readStream.schema(schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    status = _file_status(spark, path)
-    if status is not None and status.isFile():
-        folder, name = path.rstrip("/").rsplit("/", 1)
-        reader = reader.option("pathGlobFilter", name)
-        path = folder
-    return conform(reader.parquet(path).withColumn(FILE, F.input_file_name()), T.StructType([*schema.fields, T.StructField(FILE, T.StringType())]))
+    folder, pattern = _folder_and_pattern(spark, path)
+    return conform(reader.option("pathGlobFilter", pattern).parquet(folder), schema)
+
+
+def missing_columns(files: DataFrame, schema: T.StructType) -> DataFrame:
+    """``(path, missing)`` for each Parquet file of ``files`` (``path, content``) that lacks declared columns; read on the executors."""
+    declared = [f.name for f in schema.fields]
+
+    def run(batches):
+        for batch in batches:
+            for path, content in zip(batch.column("path").to_pylist(), batch.column("content"), strict=True):
+                held = set(pq.read_schema(pa.BufferReader(content.as_buffer())).names)
+                missing = [name for name in declared if name not in held]
+                if missing:
+                    yield pa.RecordBatch.from_pydict({"path": [path], "missing": [", ".join(missing)]})
 
+    return files.mapInArrow(run, "path string, missing string")
 
-def checked(batch: DataFrame, schema: T.StructType) -> DataFrame:
-    """``batch`` without its file names, after making sure that each of its files has every declared column."""
-    spark = batch.sparkSession
-    for row in batch.select(FILE).distinct().toLocalIterator():
-        held = set(spark.read.parquet(row[0]).columns)
-        missing = [f.name for f in schema.fields if f.name not in held]
-        if missing:
-            raise MissingColumnError(f"{row[0]} lacks declared column(s): {', '.join(missing)}")
-    return batch.drop(FILE)
+
+def check_files(spark: SparkSession, feed: str, schema: T.StructType, checkpoint: str) -> None:
+    """Make sure that every file landed since the last check has all declared columns, also files without rows.
+
+    This is a stream with its own progress, so each file is looked at once. A file
+    that fails is reported again until it's gone. Called for each micro-batch, it
+    covers all files of that batch, which landed before.
+    """
+
+    def handle(files: DataFrame, epoch: int) -> None:
+        wrong = missing_columns(files, schema).first()
+        if wrong is not None:
+            raise MissingColumnError(f"{wrong.path} lacks declared column(s): {wrong.missing}")
+
+    folder, pattern = _folder_and_pattern(spark, feed)
+    files = spark.readStream.format("binaryFile").schema("path string, modificationTime timestamp, length long, content binary").option("pathGlobFilter", pattern).load(folder)
+    try:
+        _run(files.select("path", "content"), handle, f"{checkpoint}-checked", None)
+    except StreamingQueryException as exc:
+        found = re.search(r"MissingColumnError: (.*)", str(exc))
+        raise MissingColumnError(found.group(1)) if found else exc from exc
 
 
 def _run(stream: DataFrame, handler, checkpoint: str, trigger: dict | None) -> None:
@@ -71,19 +103,25 @@ def _run(stream: DataFrame, handler, checkpoint: str, trigger: dict | None) -> N
         query.awaitTermination()
 
 
+def _append_new(spark: SparkSession, batch: DataFrame, target: str, keys: list[str]) -> None:
+    """Append the rows of a micro-batch that ``target`` doesn't have yet, in partitions by ``batch_date``."""
+    rows = batch.dropDuplicates(keys).withColumn("batch_date", F.to_date("generated_at")).persist()
+    dates = [r[0] for r in rows.select("batch_date").distinct().collect()]
+    stored = read_if_stored(spark, target) if dates else None
+    new = rows
+    if stored is not None:
+        new = rows.join(stored.where(F.col("batch_date").isin(dates)).select(*keys), keys, "left_anti")
+    if dates:
+        new.write.mode("append").partitionBy("batch_date").parquet(target)
+    rows.unpersist()
+
+
 def ingest_alarms(spark: SparkSession, feed: str, target: str, checkpoint: str, trigger: dict | None = None) -> None:
     """Append each distinct live alarm once to ``target``, partitioned by ``batch_date``."""
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        rows = checked(batch, LIVE_ALARM_FEED).dropDuplicates(["alarm_id"]).withColumn("batch_date", F.to_date("generated_at"))
-        dates = [r[0] for r in rows.select("batch_date").distinct().collect()]
-        if not dates:
-            return
-        stored = read_if_stored(spark, target)
-        if stored is not None:
-            seen = stored.where(F.col("batch_date").isin(dates)).select("alarm_id")
-            rows = rows.join(seen, "alarm_id", "left_anti")
-        rows.write.mode("append").partitionBy("batch_date").parquet(target)
+        check_files(spark, feed, LIVE_ALARM_FEED, checkpoint)
+        _append_new(spark, batch, target, ["alarm_id"])
 
     _run(stream_feed(spark, feed, LIVE_ALARM_FEED), handle, checkpoint, trigger)
 
@@ -92,16 +130,8 @@ def ingest_metrics(spark: SparkSession, feed: str, target: str, checkpoint: str,
     """Append each live metric row once to ``target`` with the live spike rule (errors not counted)."""
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        rows = checked(batch, LIVE_METRIC_FEED).dropDuplicates(["asset_id", "generated_at"]).withColumn("anomaly_spike", spike_flag(settings, use_errors=False))
-        rows = rows.withColumn("batch_date", F.to_date("generated_at"))
-        dates = [r[0] for r in rows.select("batch_date").distinct().collect()]
-        if not dates:
-            return
-        stored = read_if_stored(spark, target)
-        if stored is not None:
-            seen = stored.where(F.col("batch_date").isin(dates)).select("asset_id", "generated_at")
-            rows = rows.join(seen, ["asset_id", "generated_at"], "left_anti")
-        rows.write.mode("append").partitionBy("batch_date").parquet(target)
+        check_files(spark, feed, LIVE_METRIC_FEED, checkpoint)
+        _append_new(spark, batch.withColumn("anomaly_spike", spike_flag(settings, use_errors=False)), target, ["asset_id", "generated_at"])
 
     _run(stream_feed(spark, feed, LIVE_METRIC_FEED), handle, checkpoint, trigger)
 
@@ -143,7 +173,7 @@ def latest_snapshot(spark: SparkSession, feed: str, target: str, checkpoint: str
         current = _latest_version(spark, target)
         if current is not None and newest["v"] < current:
             return
-        rows = batch.where(_micros("generated_at") == F.lit(newest["v"])).dropDuplicates(["alarm_id"]).drop(FILE)
+        rows = batch.where(_micros("generated_at") == F.lit(newest["v"])).dropDuplicates(["alarm_id"])
         path = f"{target}/version={newest['v']}"
         if current is not None and newest["v"] == current:
             have = spark.read.parquet(path).select("alarm_id")

@@ -85,3 +85,18 @@ def test_window_check_detects_unpartitioned_window(spark):
     windows = lambda df: [ln for ln in plan(df).split("\n") if "Window [" in ln]
     assert not any(is_partitioned_window(ln) for ln in windows(bad))
     assert all(is_partitioned_window(ln) for ln in windows(good))
+
+
+def test_tickets_are_scanned_and_shuffled_once(spark, sf001):
+    found = features.ticket_recurrence(spark, sf001)
+    found.collect()
+    final = plan(found).split("== Initial Plan ==")[0]
+    assert final.count("FileScan") == 1 and final.count("ReusedExchange") == 1
+    assert plan(features.ticket_features(spark, sf001)).count("FileScan") == 1
+
+
+def test_only_recent_alarms_are_shuffled_for_the_cumulative_trend(spark, sf001):
+    found = live.cumulative_alarm_trend(spark, sf001)
+    found.collect()
+    shuffled = [line for line in plan(found).split("== Initial Plan ==")[0].split("\n") if "Exchange hashpartitioning(alarm_id" in line]
+    assert len(shuffled) == 1

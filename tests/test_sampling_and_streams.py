@@ -49,6 +49,15 @@ def test_one_file_without_declared_columns_is_rejected(spark, tmp_path):
     assert not os.path.exists(tmp_path / "out")
 
 
+def test_a_file_without_rows_is_checked_too(spark, tmp_path):
+    feed = str(tmp_path / "feed")
+    spark.createDataFrame([alarm(1, 0)], LIVE_ALARM_FEED).write.parquet(feed)
+    spark.createDataFrame([], LIVE_ALARM_FEED).drop("severity").coalesce(1).write.mode("append").parquet(feed)
+    with pytest.raises(Exception, match="lacks declared column.*severity"):
+        S.ingest_alarms(spark, feed, str(tmp_path / "out"), str(tmp_path / "progress"))
+    assert not os.path.exists(tmp_path / "out")
+
+
 def test_snapshot_replaces_an_unfinished_attempt(spark, tmp_path):
     feed, target = str(tmp_path / "feed"), str(tmp_path / "snap")
     rows = spark.createDataFrame([alarm(k, 0) for k in range(4)], LIVE_ALARM_FEED)
