@@ -50,6 +50,8 @@ MARKED = 24
 IN_CONTENT = 6
 #: Text in an article counts so many times when a page is searched for text outside a mark.
 CONTENT_WEIGHT = 4
+#: What a block's length must say for it to be content, on a page with paragraphs.
+LEAST_LENGTH = 3
 NEXT_TO = 2
 SAME_PARENT = 2
 
@@ -80,6 +82,9 @@ class _Page(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.open = [("", 0, False, 0)]
+        # Where each kind of element, and any block, stands in the list of open ones.
+        self.places: dict[str, list[int]] = {}
+        self.block_places = [0]
         self.marks = [Mark(0, False)]
         self.elements = 0
         self.hidden = 0
@@ -96,8 +101,7 @@ class _Page(HTMLParser):
             return
         if tag in BLOCKS:
             self.fresh = True
-            if any(name == "p" for name, *_ in self.open[-8:]):
-                self._close("p")
+            self._close("p")
         for name in SIBLINGS.get(tag, ()):
             if self.open[-1][0] == name:
                 self._close(name)
@@ -110,6 +114,9 @@ class _Page(HTMLParser):
         elif tag in CONTENT:
             content = self.marks[mark].has_article = True
         self.elements += 1
+        self.places.setdefault(tag, []).append(len(self.open))
+        if tag in BLOCKS:
+            self.block_places.append(len(self.open))
         self.open.append((tag, self.elements, content, mark))
         self.hidden += tag in HIDDEN
         self.links += tag == "a"
@@ -117,20 +124,26 @@ class _Page(HTMLParser):
     def handle_endtag(self, tag):
         if tag in BLOCKS:
             self.fresh = True
-        if any(name == tag for name, *_ in self.open):
-            self._close(tag)
+        self._close(tag)
+
+    def parse_marked_section(self, i, report=1):
+        """Declarations such as ``<![if x]>`` are comments in HTML; returns where they end."""
+        return self.rawdata.find(">", i) + 1 or -1
 
     def _close(self, tag: str) -> None:
-        """Close elements up to the innermost ``tag``; a paragraph doesn't reach out of its block."""
-        for k in range(len(self.open) - 1, 0, -1):
-            if self.open[k][0] == tag:
-                for name, *_ in self.open[k:]:
-                    self.hidden -= name in HIDDEN
-                    self.links -= name == "a"
-                del self.open[k:]
-                return
-            if tag == "p" and self.open[k][0] in BLOCKS:
-                return
+        """Close elements up to the innermost ``tag``, if there is one; a paragraph doesn't reach out of its block."""
+        places = self.places.get(tag)
+        if not places or (tag == "p" and self.block_places[-1] > places[-1]):
+            return
+        for name, *_ in self.open[places[-1] :]:
+            self.hidden -= name in HIDDEN
+            self.links -= name == "a"
+            if name in BLOCKS:
+                self.block_places.pop()
+            if name != tag:
+                self.places[name].pop()
+        # The innermost of its kind is the only one that closes.
+        del self.open[places.pop() :]
 
     def handle_data(self, data):
         if self.hidden:
@@ -138,8 +151,7 @@ class _Page(HTMLParser):
         if self.fresh:
             if not data.strip():
                 return
-            around = next((e for e in reversed(self.open) if e[0] in BLOCKS), self.open[0])
-            at = self.open.index(around)
+            at = self.block_places[-1]
             self.blocks.append(Block(self.open[max(at - 1, 0)][1], *self.open[-1][2:]))
             self.fresh = False
         self.blocks[-1].pieces.append(data)
@@ -172,10 +184,21 @@ def _mark_costs(marks: list[Mark], blocks: list[Block], texts: list[str]) -> lis
     return costs
 
 
-def _preference(block: Block, text: str, cost: int) -> int:
-    """How much a block looks like content: its surroundings, its length and its share of links."""
-    ending = 1 if text[-1] in ".!?:;\"'”»…。" else 0
-    return IN_CONTENT * block.content - cost + min((text.count(" ") + 1) // 2, 12) + ending - 3 - 8 * block.linked // max(len(text), 1)
+def _length(text: str) -> int:
+    """How much a block's length speaks for content; a full sentence says a little more."""
+    return min((text.count(" ") + 1) // 2, 12) + (text[-1] in ".!?:;\"'”»…。")
+
+
+def _preferences(blocks: list[Block], texts: list[str], costs: list[int]) -> list[int]:
+    """How much each block looks like content: its surroundings, its length and its share of links.
+
+    Text has to be long enough for its page: where nothing unmarked has the length
+    of a usual paragraph, shorter text is the article.
+    """
+    plain = [_length(t) for b, t in zip(blocks, texts, strict=True) if 2 * b.linked < len(t) and not b.mark]
+    # The longest of them outweighs what it costs to part it from boilerplate on both sides.
+    least = min(LEAST_LENGTH, max(plain) - 2 * NEXT_TO - 1) if plain else LEAST_LENGTH
+    return [IN_CONTENT * b.content - costs[b.mark] + _length(t) - least - 8 * b.linked // len(t) for b, t in zip(blocks, texts, strict=True)]
 
 
 def main_text(html: str) -> str:
@@ -199,7 +222,7 @@ def main_text(html: str) -> str:
             links[pair] = links.get(pair, 0) + SAME_PARENT
         last[block.parent] = k
     costs = _mark_costs(page.marks, blocks, texts)
-    content = source_side([_preference(b, t, costs[b.mark]) for b, t in zip(blocks, texts, strict=True)], links)
+    content = source_side(_preferences(blocks, texts, costs), links)
     return "\n".join(t for t, kept in zip(texts, content, strict=True) if kept)
 
 

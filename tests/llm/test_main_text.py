@@ -1,5 +1,6 @@
 import itertools
 import random
+import time
 
 from fleetrisk.llm import main_text as H
 from fleetrisk.llm.min_cut import source_side
@@ -41,6 +42,34 @@ def test_marks_on_wrappers_of_the_page():
             assert H.main_text(html) == wanted, html
 
 
+def test_short_pages_keep_their_text():
+    footer = "<div class='footer'><p>All rights reserved.</p></div>"
+    menu = "<ul><li><a href=a>Home</a><li><a href=b>News</a></ul>"
+    for story in ("<div class='story'><p>Short news.</p><p>It rained.</p></div>", "<p>Short news.<p>It rained."):
+        assert H.main_text(f"<body>{menu}{story}{footer}") == "Short news.\nIt rained."
+    assert H.main_text(f"<body>{menu}{footer}") == ""
+
+
+def test_declarations_are_comments():
+    text = "This long paragraph belongs to the article and has many words, as articles do."
+    for odd in ("<![foo[ x ]]>", "<![ x ]>", "<![if IE]>", "<![CDATA[x]]>", "<!x>", "<?php x ?>", "<![endif]-->"):
+        assert H.main_text(f"<p>{text}{odd}</p>").startswith(text), odd
+    pick = random.Random(3)
+    parts = ["<", ">", "![", "]]>", "--", "<!", "<p", "</", "a", " ", "=", '"', "'", "&", "#", ";", "x", "/", "?", "<script>", "<td>", "</p>", "<form>", "<a>"]
+    for _ in range(3000):
+        H.main_text("".join(pick.choices(parts, k=pick.randrange(1, 30))))
+
+
+def test_time_grows_with_the_page():
+    def seconds(html):
+        start = time.perf_counter()
+        H.main_text(html)
+        return time.perf_counter() - start
+
+    for part in ("<div>a ", "<b>a ", "<p><i>", "<a>b", "<li><ul>x", "</b><div>", "<form>x"):
+        assert seconds(part * 40_000) < 12 * seconds(part * 10_000) + 1, part
+
+
 def test_minimum_cut_against_all_divisions():
     pick = random.Random(5)
     for _ in range(300):
