@@ -1,6 +1,7 @@
 """All chat turns and tool calls below are made up for these tests."""
 
 import json
+import random
 
 from fleetrisk.llm import tool_calls as T
 
@@ -26,7 +27,7 @@ def test_links_order_and_validation(spark):
     results = [(1, "a", "rain", 9), (1, "a", "rain", 9), (1, "b", None, 9), (2, "z", "lost", 9), (None, "a", "lost", 9)]
     tools = spark.createDataFrame([("weather", SCHEMA), ("weather", SCHEMA), (None, "{}")], "name string, schema string")
     found = {(r.conv_id, r.call_id): r for r in T.link_tool_calls(spark.createDataFrame(calls, CALLS), spark.createDataFrame(results, RESULTS), tools).collect()}
-    assert len(found) == 8
+    assert len(found) == 9 and found[None, "q"].after_turn == 2 and not found[None, "q"].answered
     order = sorted((r.after_turn, r.step, r.call_id) for r in found.values() if r.conv_id == 1)
     assert [c for _, _, c in order] == ["c", "b", "a", "d", "e"]
     errors = {k[1]: r.error for k, r in found.items() if k[0] == 1}
@@ -62,3 +63,55 @@ def test_empty_tables(spark):
 
 def test_canonical_json_is_one_spelling():
     assert T.canonical_json(json.loads('{"b": [1, {"z": null, "a": "é"}], "a": 1.5}')) == '{"a":1.5,"b":[1,{"a":"é","z":null}]}'
+
+
+def test_common_schemas_and_odd_arguments(spark):
+    deep, half = "[" * 200_000 + "]" * 200_000, '{"a": "\\ud83d"}'
+    cases = {
+        "list": ('{"type":"object","properties":{"a":{"type":["string","null"]}}}', '{"a": null}', None),
+        "wrong": ('{"properties":{"a":{"type":["string","null"]}}}', '{"a": 1}', "$.a: not of type string or null"),
+        "true": ("true", '{"a": 1}', None),
+        "false": ('{"properties":{"a":false}}', '{"a": 1}', "$.a: not allowed"),
+        "others": ('{"additionalProperties":{"type":"integer"}}', '{"a": "x"}', "$.a: not of type integer"),
+        "half": ("{}", half, None),
+        "named": ('{"additionalProperties":false}', '{"\\ud83d": 1}', "$.\\ud83d: unknown"),
+        "deep": ("{}", deep, "arguments are nested too deeply"),
+        "endless": ("{}", '{"a": 1e999}', "arguments are not JSON"),
+        "senseless": ('{"type":7,"enum":3,"required":1,"properties":[],"minimum":"x","items":4}', "[1]", None),
+        "unreadable": ("{", "{}", "the tool's schema can't be read"),
+    }
+    calls = [(1, k, name, name, c[1], [], "x") for k, (name, c) in enumerate(cases.items())]
+    tools = spark.createDataFrame([(name, c[0]) for name, c in cases.items()], "name string, schema string")
+    found = {r.call_id: r for r in T.link_tool_calls(spark.createDataFrame(calls, CALLS), spark.createDataFrame([], RESULTS), tools).collect()}
+    assert {name: r.error for name, r in found.items()} == {name: c[2] for name, c in cases.items()}
+    assert json.loads(found["half"].messages)[0]["tool_calls"][0]["function"]["arguments"] == json.loads(half)
+    assert json.loads(found["deep"].messages)[0]["tool_calls"][0]["function"]["arguments"] == deep
+
+
+def test_places_match_a_search_for_longest_chains(spark):
+    pick = random.Random(4)
+    rows = [(conv, f"c{k}", pick.choice([None, *range(6)]), [f"c{pick.randrange(9)}" for _ in range(pick.choice([0, 0, 1, 2]))]) for conv in range(60) for k in range(7)]
+    found = {(r.conv_id, r.call_id): (r.after_turn, r.step) for r in T.call_order(spark.createDataFrame(rows, "conv_id long, call_id string, turn long, waits_for array<string>")).collect()}
+    for conv in range(60):
+        calls = {c: (turn, set(waits)) for n, c, turn, waits in rows if n == conv}
+
+        def behind(call, seen, calls=calls):
+            """All calls that ``call`` waits for, itself included."""
+            seen.add(call)
+            for other in calls[call][1] & calls.keys() - seen:
+                behind(other, seen)
+            return seen
+
+        def chain(call, path, calls=calls, behind=behind):
+            """The longest chain of waits after the same turn, or None behind a circle."""
+            if call in path:
+                return None
+            before = [chain(o, [*path, call]) for o in calls[call][1] & calls.keys() if last(o) == last(call)]
+            return None if None in before else max((b + 1 for b in before), default=0)
+
+        def last(call, calls=calls, behind=behind):
+            return max((calls[c][0] for c in behind(call, set()) if calls[c][0] is not None), default=None)
+
+        for call in calls:
+            step = chain(call, [])
+            assert found[conv, call] == ((None, None) if step is None else (last(call), step)), (conv, call, calls)
