@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -53,6 +54,9 @@ BANDS = {
     "other": Bands(0.25, 9.0, 0.95, 4.0),
 }
 
+#: White space beyond this is tokenized in parts: the tokenizer's pattern fails on very long runs.
+_LONG_GAP = re.compile(r"(\s{1000})")
+
 _COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 _SCHEMA = pa.schema(
     [("doc_id", pa.int64()), *((name, pa.int64()) for name in _COUNTS), ("script", pa.string()), *((name, pa.float64()) for name in ("chars_per_token", "byte_share", "token_entropy", "entropy_share"))]
@@ -136,7 +140,7 @@ def measure_texts(documents: DataFrame, ranks: bytes) -> DataFrame:
                 if not text:
                     fits.append(("latin", 0.0, 0.0, 0.0, 0.0))
                     continue
-                tokens = np.array(encoding.encode_ordinary(text), dtype=np.int64)
+                tokens = np.array([t for part in _LONG_GAP.split(text) if part for t in encoding.encode_ordinary(part)], dtype=np.int64)
                 share = np.unique(tokens, return_counts=True)[1] / len(tokens)
                 entropy = float(-(share * np.log2(share)).sum())
                 fits.append((main_script(text), len(text) / len(tokens), float(lone[tokens].mean()), entropy, entropy / float(np.log2(max(len(tokens), 2)))))

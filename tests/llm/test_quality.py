@@ -47,7 +47,7 @@ def test_short_clean_passages_are_kept(spark):
 
 
 def test_odd_rows(spark):
-    texts = [None, "", " \n\t", "a b c a b c", "x\nx\n\n \n \nx", "é🙂 ##", "the " * 50000, "\x0b\x0c a\x85b", "Слово за слово. " * 3, "文字"]
+    texts = [None, "", " \n\t", "a b c a b c", "x\nx\n\n \n \nx", "é🙂 ##", "the " * 50000, "\x0b\x0c a\x85b" + " \t" * 700_000, "Слово за слово. " * 3, "文字"]
     rows = [(k, t, 7) for k, t in enumerate(texts)] + [(None, "a", 7), (0, None, 7)]
     found = Q.judge_quality(spark.createDataFrame(rows, "doc_id long, text string, n_words int"), Q.read_ranks(RANKS))
     assert found.count() == len(rows)
