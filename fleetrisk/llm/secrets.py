@@ -27,11 +27,19 @@ class Rule:
     least: int = 0
 
 
+_LABEL = r"[A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
+#: A private key from its first line to its last; without a last line, to the end of the encoded lines.
+PRIVATE_KEY = (
+    rf"-----BEGIN {_LABEL}"
+    r"(?:[\s\\nr]*+(?:Proc-Type|DEK-Info|Version|Comment):[^\r\n\\]*+)*+"
+    rf"(?:[^-]*+-----END {_LABEL}|"
+    r"(?:[\s\\]*+[A-Za-z0-9+/=]{30,}+)*+(?:[\s\\]*+[A-Za-z0-9+/]*+={1,2}|(?:\r?\n|\\n)[A-Za-z0-9+/]++(?![^\r\n\\]))?)"
+)
 RULES = (
     Rule("assign", r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
     Rule("access", r"AKIA[A-Z0-9]{12,}"),
     Rule("hex", r"[0-9a-f]{32,}"),
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"),
+    Rule("private_key", PRIVATE_KEY),
     Rule("github", r"gh[opsu]_[A-Za-z0-9]{36,}"),
     Rule("slack", r"xox[abps]-[A-Za-z0-9-]{10,}"),
 )
