@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fleetrisk.session import cut_lineage
+
 QUERY_BLOCK = 1024
 CANDIDATE_BLOCK = 16384
 _STEP = 2048
@@ -106,12 +108,14 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 20, scale:
     are exact while they stay below 2 to the power of 53. Returns ``query_id,
     rank, vec_id, score``; of equal scores the smaller vec_id comes first, and a
     query with fewer partners gets them all. Rows that are null, or hold null or
-    non-finite components, or have no vec_id, take no part. Shorter vectors count
-    as filled up with zeros.
+    non-finite components, or have no vec_id, take no part. Of usable rows that
+    share a vec_id, the one with the smallest components counts. Shorter vectors
+    count as filled up with zeros.
 
     Queries and candidates meet in blocks, each pair of blocks in one task.
     """
     usable = vectors.select(F.col("vec_id").cast("long").alias("id"), whole_components(F.col("embedding"), scale).alias("v"), is_query.alias("q")).where("v is not null and id is not null")
+    usable = cut_lineage(usable.groupBy("id").agg(F.min("v").alias("v"), F.first("q").alias("q")))
     count, width = usable.agg(F.count("*"), F.max(F.size("v"))).first()
     width = max(width or 0, 1)
     rotation = fit_rotation(usable, width)

@@ -39,3 +39,9 @@ def test_few_or_no_rows(spark):
     table = spark.createDataFrame([(0, [1.0]), (1, [2.0])], schema)
     assert [tuple(r) for r in P.top_inner_products(table, F.col("vec_id") == 0).collect()] == [(0, 1, 1, 64 * 128)]
     assert P.top_inner_products(spark.createDataFrame([], schema), F.col("vec_id") == 0).count() == 0
+
+
+def test_repeated_rows_count_once(spark):
+    rows = [(k, [float(k), 1.0]) for k in range(30)] * 2 + [(20, [99.0, 1.0])]
+    found = P.top_inner_products(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), F.col("vec_id") % 20 == 0, k=5).collect()
+    assert sorted(map(tuple, found)) == brute_force([(k, [float(k), 1.0]) for k in range(30)], 20, 5)
