@@ -19,8 +19,8 @@ SOURCE_WEIGHTS = (5.0, 2.0, 1.0)
 #: Words in the mix for each word of the corpus.
 BUDGET = 1.5
 MOST_EPOCHS = 2
-#: Keys are summed in so many steps of equal probability, so that no source is sorted as a whole.
-KEY_STEPS = 1 << 16
+#: Keys are summed in steps, this many for each factor of e, so that no source is sorted as a whole.
+KEY_STEPS = 512
 SYMBOLS = "#*$%&|<>"
 
 
@@ -72,7 +72,7 @@ def mix_sources(
     step = F.xxhash64(F.lit(seed), F.col("doc_id"), F.xxhash64("text"))
     uniform = (F.pmod(step, F.lit(1 << 52)) + 1) / F.lit(float((1 << 52) + 1))
     rows = documents.select("doc_id", "source", word_count(F.col("text")).alias("size"), (-F.log(uniform) / prose_quality(F.col("text"))).alias("key"))
-    rows = cut_lineage(rows.withColumn("step", F.floor((1 - F.exp(-F.col("key"))) * KEY_STEPS)))
+    rows = cut_lineage(rows.withColumn("step", F.floor(F.log("key") * KEY_STEPS)))
 
     steps = rows.groupBy("source", "step").agg(F.sum("size").alias("step_size"))
     targets = source_targets(steps.groupBy("source").agg(F.sum("step_size").alias("source_size")), weights, budget, most_epochs)
@@ -85,7 +85,9 @@ def mix_sources(
 
     rows = rows.join(ends, F.col("source").eqNullSafe(F.col("named")))
     in_last = F.col("step") == F.col("last.step")
-    earlier = Window.partitionBy("source", "step").orderBy("key", "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
+    # Texts without words aren't sorted; they take no room.
+    spread = F.when(F.col("size") == 0, F.xxhash64("doc_id"))
+    earlier = Window.partitionBy("source", "step", spread).orderBy("key", "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
     room = F.when(in_last, F.col("rest") - F.col("last.before") - F.coalesce(F.sum("size").over(earlier), F.lit(0)))
     part = F.when(F.col("step") < F.col("last.step"), F.col("size")).when(in_last, F.least(F.col("size"), F.greatest(F.lit(0), F.round(room)))).otherwise(0)
     taken = (F.col("epochs") * F.col("size") + part).cast("long")
