@@ -22,8 +22,6 @@ from fleetrisk.llm.text_arrays import mix, slices, utf8
 DIMENSIONS = 1024
 #: About so many labelled texts of each language are enough to fit its profile; more are left out.
 FIT_PER_LANGUAGE = 5000
-#: Profiles are held by every task, so their number is bounded.
-MOST_LANGUAGES = 2000
 UNDETERMINED = "und"
 _SLICE_BYTES = 1 << 20
 _FIXED_POINT = 1 << 20
@@ -104,22 +102,16 @@ def fit_profiles(labelled: DataFrame, per_language: int = FIT_PER_LANGUAGE) -> t
     Rows without language are ignored. Of languages with more than
     ``per_language`` texts, a share picked by a hash of doc_id is used. Profiles
     are taken relative to their common mean, which holds what all languages share.
+    Driver and tasks hold a few kilobytes for each distinct language.
     """
     labelled = labelled.select("doc_id", "text", "lang").where("lang is not null")
-    counts = {r.lang: r["count"] for r in labelled.groupBy("lang").count().limit(MOST_LANGUAGES + 1).collect()}
-    if len(counts) > MOST_LANGUAGES:
-        raise ValueError(f"more than {MOST_LANGUAGES} distinct languages")
-    if not counts:
-        return [], np.zeros((0, DIMENSIONS), np.float32)
-    share = F.create_map(*(F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, per_language / n))))
-    sample = labelled.where(F.expr("pmod(xxhash64(doc_id), 1000000) / 1000000") < share[F.col("lang")])
+    counts = labelled.groupBy("lang").agg((per_language / F.count("*")).alias("share"))
+    sample = labelled.join(F.broadcast(counts), "lang").where(F.expr("pmod(xxhash64(doc_id), 1000000) / 1000000 < share"))
     totals = sample.select("text", "lang").mapInArrow(_summed, "lang string, total array<long>")
-    rows = totals.select("lang", F.posexplode("total")).groupBy("lang", "pos").agg(F.sum("col").alias("total")).collect()
-    languages = sorted({r.lang for r in rows})
-    number = {language: k for k, language in enumerate(languages)}
-    profiles = np.zeros((len(languages), DIMENSIONS))
-    for r in rows:
-        profiles[number[r.lang], r.pos] = r.total
+    sums = totals.select("lang", F.posexplode("total")).groupBy("lang", "pos").agg(F.sum("col").alias("total"))
+    rows = sums.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("pos", "total"))).total.alias("total")).orderBy("lang").collect()
+    languages = [r.lang for r in rows]
+    profiles = np.array([r.total for r in rows], dtype=np.float64).reshape(-1, DIMENSIONS)
     profiles /= np.maximum(np.linalg.norm(profiles, axis=1, keepdims=True), 1)
     return languages, profiles.astype(np.float32)
 
