@@ -1,6 +1,8 @@
 import random
 from hashlib import sha256
 
+import numpy as np
+
 from fleetrisk.llm import repeated_passages as R
 
 
@@ -49,3 +51,19 @@ def test_without_ids_and_empty_table(spark):
     found = R.remove_repeated_passages(spark.createDataFrame([(None, "a" * 80), (3, "a" * 80), (None, "a" * 80)], schema))
     assert [r.n_removed for r in found.collect()] == [0, 0, 0]
     assert R.remove_repeated_passages(spark.createDataFrame([], schema)).count() == 0
+
+
+def test_a_passage_in_a_third_of_all_documents_is_in_no_bucket(spark, monkeypatch):
+    pick = random.Random(6)
+    licence = "".join(pick.choice("abcdefgh ") for _ in range(400))
+    own = ["".join(pick.choice("ijklmnop ") for _ in range(pick.randint(0, 150))) for _ in range(600)]
+    rows = [(k, text + (licence[k % 5 :] if k % 3 == 0 else "") + own[k - 1][:70]) for k, text in enumerate(own)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert result(R.remove_repeated_passages(docs)) == brute_force(rows)
+    largest = []
+    for share in (R.COMMON_SHARE, 2.0):
+        monkeypatch.setattr(R, "COMMON_SHARE", share)
+        strings = next(R._common_strings(docs.toArrow().to_batches())).column("string").to_numpy().view(np.uint64)
+        data, bounds = R.utf8(docs.toArrow().column("text").combine_chunks())
+        largest.append(np.unique(R._stretches(data, bounds, R.Lookup(strings))[3], return_counts=True)[1].max())
+    assert largest[0] < 10 and largest[1] > 150
