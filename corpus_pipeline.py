@@ -18,6 +18,7 @@ from fleetrisk.llm.mixing import mix_sources
 from fleetrisk.llm.near_duplicates import near_duplicates
 from fleetrisk.llm.secrets import mask_secrets, with_secrets
 from fleetrisk.session import new_run_dir
+from fleetrisk.sources.versions import storage
 
 #: A long text contradicts its label when another language is closer by so much, of 2 at most.
 CLEAR_LEAD = 0.2
@@ -57,10 +58,13 @@ def mask_all_secrets(spark: SparkSession, docs: DataFrame, dataset_root: str) ->
 def mix_to_weights(spark: SparkSession, docs: DataFrame, dataset_root: str) -> DataFrame:
     """Take each source's documents as often as its weight in the mix asks for, in whole documents.
 
-    Documents that the mix doesn't take, and those without words or doc_id, are left out.
+    Documents that the mix doesn't take, and those without words, are left out. A
+    document without doc_id is told apart by what it holds.
     """
-    copies = mix_sources(docs).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("_copies"))
-    taken = docs.join(copies, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
+    named = docs.withColumn("_named", F.coalesce("doc_id", F.xxhash64(*docs.columns)))
+    copies = mix_sources(named.select(F.col("_named").alias("doc_id"), "text", "source")).where("copies > 0")
+    copies = copies.groupBy(F.col("doc_id").alias("_named")).agg(F.max("copies").alias("_copies"))
+    taken = named.join(copies, "_named").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
     return taken.select(*docs.columns)
 
 
@@ -80,10 +84,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, dataset_root: str) -> DataFrame:
-    """Apply all stages to ``documents`` and return the encoded texts. Each stage's result is written and read again."""
+    """Apply all stages to ``documents`` and return the encoded texts.
+
+    Each stage's result is written and read again; once the next one is stored, it is removed.
+    """
     docs = spark.read.parquet(f"{dataset_root}/documents.parquet")
     folder = new_run_dir(spark, "corpus")
     for number, (_, stage) in enumerate(STAGES):
         stage(spark, docs, dataset_root).write.parquet(f"{folder}/{number}")
         docs = spark.read.parquet(f"{folder}/{number}")
+        if number:
+            fs, before = storage(spark, f"{folder}/{number - 1}")
+            fs.delete(before, True)
     return docs
