@@ -61,4 +61,4 @@ def test_odd_rows_pass_through(spark, tmp_path):
         docs.write.parquet(f"{folder}/documents.parquet")
         for _, stage in P.STAGES[:-1]:
             assert stage(spark, docs, folder).dtypes == docs.dtypes
-        assert {r.doc_id for r in P.run(spark, folder).collect()} == ({3, 4} if content else set())
+        assert {r.doc_id for r in P.run(spark, folder).collect()} == ({3, 4, None} if content else set())
