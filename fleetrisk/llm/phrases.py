@@ -60,6 +60,11 @@ def suffixes(numbers: np.ndarray, left: np.ndarray, starts: np.ndarray, width: i
     return np.stack([np.where(left[starts] > k, numbers[np.minimum(starts + k, last)], _END) for k in range(width)])
 
 
+def _word_values(words: pa.Array) -> np.ndarray:
+    """A hash of every word by its number, and 0 for the end of a piece."""
+    return np.concatenate([np.zeros(1, np.uint64), word_hashes(*utf8(words), lower=False)[0]])
+
+
 def _hashed(rows: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """A 64-bit hash of the words in each column of ``rows``, alike in all tasks."""
     out = np.zeros(rows.shape[1], np.uint64)
@@ -68,13 +73,13 @@ def _hashed(rows: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return out
 
 
-def _grouped(rows: np.ndarray, lead: int, words: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The different columns of ``rows`` by bucket: these, how often each occurs, its bucket, and its route in there.
+def _grouped(rows: np.ndarray, lead: int, words: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The different columns of ``rows``, how often each occurs, and its bucket, which follows from its first ``lead`` words.
 
-    Bucket and route follow from the first ``lead`` words. Two suffixes with the same
+    Two suffixes with the same
     hash stay apart; then one of them may come up twice, with a share of its count each time.
     """
-    hashes = np.concatenate([np.zeros(1, np.uint64), word_hashes(*utf8(words), lower=False)[0]])
+    hashes = _word_values(words)
     route = _hashed(rows[:lead], hashes)
     bucket = route % np.uint64(buckets)
     rest = _hashed(rows[lead:], hashes) + route
@@ -86,7 +91,7 @@ def _grouped(rows: np.ndarray, lead: int, words: pa.Array, buckets: int) -> tupl
         new[1:] |= row[1:] != row[:-1]
     firsts = np.flatnonzero(new)
     kept = order[firsts]
-    return np.stack([row[firsts] for row in ordered]), np.diff(np.append(firsts, len(order))), bucket[kept].astype(np.int64), (route[kept] >> np.uint64(48)).astype(np.uint16)
+    return np.stack([row[firsts] for row in ordered]), np.diff(np.append(firsts, len(order))), bucket[kept].astype(np.int64)
 
 
 def frequent_prefixes(rows: np.ndarray, counts: np.ndarray, routes: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -139,15 +144,6 @@ def _packed(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(bounds * np.int32(values.itemsize)), pa.py_buffer(values)])
 
 
-def _lines(texts: pa.Array) -> pa.Array:
-    """The lines of all texts; none is empty, and each text ends one."""
-    data, bounds = utf8(texts)
-    edges = np.append(True, data == 0x0A)
-    edges[bounds] = True
-    offsets = np.flatnonzero(edges)
-    return pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(data))
-
-
 def phrase_counts(documents: DataFrame, longest: int = 4, least: int = 30) -> DataFrame:
     """How often each phrase of up to ``longest`` words occurs in the texts of each ``lang``, if ``least`` times or more.
 
@@ -171,25 +167,23 @@ def phrase_counts(documents: DataFrame, longest: int = 4, least: int = 30) -> Da
                     starts = np.flatnonzero(left >= lead)
                     if not len(starts):
                         continue
-                    rows, counts, bucket, routes = _grouped(suffixes(numbers, left, starts, width), lead, words, buckets)
+                    rows, counts, bucket = _grouped(suffixes(numbers, left, starts, width), lead, words, buckets)
                     firsts = np.flatnonzero(np.diff(bucket, prepend=-1))
                     bounds = np.append(firsts, len(bucket)).astype(np.int32)
                     lines = pa.ListArray.from_arrays(bounds, _joined(rows, words).cast(pa.string()))
                     keys = [pa.array([lang.as_py()] * len(firsts)), pa.array([width] * len(firsts), pa.int64()), pa.array(bucket[firsts])]
-                    values = [pc.binary_join(lines, "\n"), _packed(counts.astype(np.int64), bounds), _packed(routes, bounds)]
-                    yield pa.RecordBatch.from_arrays([*keys, *values], ["lang", "width", "bucket", "suffixes", "counts", "routes"])
+                    values = [pc.binary_join(lines, "\n"), _packed(counts.astype(np.int64), bounds)]
+                    yield pa.RecordBatch.from_arrays([*keys, *values], ["lang", "width", "bucket", "suffixes", "counts"])
 
     def count(part: pa.Table) -> pa.Table:
         width, lang = part.column("width")[0].as_py(), part.column("lang")[0]
         lead = min(width, longest - 1)
         counts = np.frombuffer(b"".join(part.column("counts").to_pylist()), np.int64)
-        routes = np.frombuffer(b"".join(part.column("routes").to_pylist()), np.uint16)
-        # Routes that are too rare as a whole are given up before their words are looked at.
-        common = np.bincount(routes, counts)[routes] >= least
-        numbers, left, words = numbered_words(_lines(part.column("suffixes").combine_chunks()).filter(pa.array(common)))
+        numbers, left, words = numbered_words(part.column("suffixes").combine_chunks())
         # Suffixes stand one to a line, so each starts where the words of a piece do.
         rows = suffixes(numbers, left, np.flatnonzero(np.append(True, left[:-1] == 1)[: len(left)]), width)
-        first, depth, totals = frequent_prefixes(rows, counts[common], routes[common], least)
+        routes = (_hashed(rows[:lead], _word_values(words)) >> np.uint64(48)).astype(np.uint16)
+        first, depth, totals = frequent_prefixes(rows, counts, routes, least)
         out = [(pa.array([""], pa.large_string()), [0], [counts.sum()])] if width == 1 else []
         for length in range(lead, width + 1):
             chosen = depth == length
@@ -199,7 +193,7 @@ def phrase_counts(documents: DataFrame, longest: int = 4, least: int = 30) -> Da
         values = [pa.array([lang.as_py()] * len(phrases), pa.string()), phrases, pa.array(np.concatenate(lengths), pa.int64()), pa.array(np.concatenate(found), pa.int64())]
         return pa.Table.from_arrays(values, ["lang", "phrase", "words", "count"])
 
-    routed = texts.mapInArrow(make, "lang string, width long, bucket long, suffixes string, counts binary, routes binary")
+    routed = texts.mapInArrow(make, "lang string, width long, bucket long, suffixes string, counts binary")
     return routed.groupBy("lang", "width", "bucket").applyInArrow(count, "lang string, phrase string, words long, count long")
 
 
