@@ -9,6 +9,7 @@ of every address stand together in the order in which they were made.
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 from base64 import b32encode
 from bisect import bisect_right
@@ -93,7 +94,7 @@ def _record(page_id: Column, url: Column, captured_at: Column, payload: Column,
 
 
 def write_archives(pages: DataFrame, folder: str, captured_at: Column) -> None:
-    """Write a WARC record for every row of ``pages`` (``page_id, url, html``) to new archives in ``folder``.
+    """Write a WARC record for every row of ``pages`` (``page_id, url, html``) to new archives in ``folder``, each compressed as a whole.
 
     Null html is an empty payload. Of pages with equal payloads the one with the
     smallest page_id is the response and the others revisit it. Rows that share
@@ -103,7 +104,7 @@ def write_archives(pages: DataFrame, folder: str, captured_at: Column) -> None:
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", F.coalesce("html", F.lit("")).alias("payload"), captured_at.cast("timestamp").alias("at"))
     found = _with_originals(rows)
     record = _record(F.col("page_id"), F.col("url"), F.col("at"), F.col("payload"), F.col("original"))
-    found.select(record.alias("value")).write.option("lineSep", _BREAK * 2).text(folder)
+    found.select(record.alias("value")).write.option("lineSep", _BREAK * 2).text(folder, compression="gzip")
 
 
 def url_key(url: str) -> str:
@@ -120,7 +121,7 @@ def _headers(lines: bytes) -> dict[str, str]:
 
 
 def read_records(archive: bytes) -> Iterator[tuple[int, dict[str, str], dict[str, str], bytes]]:
-    """Offset, WARC headers, HTTP headers and payload of every record of an archive."""
+    """Offset, WARC headers, HTTP headers and payload of every record of an archive that is no longer compressed."""
     at = 0
     while at < len(archive):
         end = archive.index(b"\r\n\r\n", at)
@@ -161,7 +162,7 @@ def index_runs(spark: SparkSession, folder: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path, content in zip(batch.column("path"), batch.column("content"), strict=True):
-                yield _as_batch([_captures(content.as_py(), path.as_py())])
+                yield _as_batch([_captures(gzip.decompress(content.as_py()), path.as_py())])
 
     return files.mapInArrow(run, _RUN)
 

@@ -1,3 +1,4 @@
+import gzip
 import random
 from base64 import b32encode
 from hashlib import sha1
@@ -39,7 +40,7 @@ def test_archives_hold_every_page_and_refer_copies_to_the_first(spark, tmp_path)
 
 def test_payloads_are_read_back_as_written(spark, tmp_path):
     archives.write_archives(table(spark, PAGES), f"{tmp_path}/new", F.col("at"))
-    held = [r for f in (tmp_path / "new").glob("part-*") for r in archives.read_records(f.read_bytes())]
+    held = [r for f in (tmp_path / "new").glob("part-*") for r in archives.read_records(gzip.decompress(f.read_bytes()))]
     read = {warc["WARC-Record-ID"]: payload for _, warc, _, payload in held if warc["WARC-Type"] == "response"}
     assert read["<urn:page:6>"] == PAGES[7][2].encode() and read["<urn:page:8>"] == PAGES[8][2].encode()
 
