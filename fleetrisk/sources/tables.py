@@ -111,10 +111,11 @@ def _compatible(actual: T.DataType, declared: T.DataType) -> bool:
 
 
 def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Table ``name`` as stored, in its newest version if it has several, with the session pinned to UTC."""
     # Timestamps are UTC instants and days are UTC days throughout.
-    """Table ``name`` as stored, with the session pinned to UTC."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
-    return spark.read.parquet(table_path(root, name))
+    path = table_path(root, name)
+    return spark.read.parquet(current_version(spark, path) or path)
 
 
 def read_if_stored(spark: SparkSession, path: str) -> DataFrame | None:
