@@ -87,3 +87,15 @@ def live_alarm_daily_trend(spark: SparkSession, root: str) -> DataFrame:
     if S.has_feed(spark, table_path(root, "live_alarm_feed")):
         S.daily_trend(spark, table_path(root, "live_alarm_feed"), C.assets(spark, root), target, progress)
     return S.read_daily_trend(spark, target)
+
+
+def live_device_status(spark: SparkSession, root: str) -> DataFrame:
+    """Keep one status per device from both live feeds as batches land: its alarms so far, its last alarm and its last reading."""
+    tables = []
+    for name, feed, keep in (("alarm_status", "live_alarm_feed", S.alarm_status), ("reading_status", "live_metric_feed", S.reading_status)):
+        target, progress = _paths(spark, root, name, feed)
+        # Status rows are numbered by micro-batch, so they belong to one progress folder.
+        tables.append(target + "-" + progress.rsplit("-", 1)[1])
+        if S.has_feed(spark, table_path(root, feed)):
+            keep(spark, table_path(root, feed), tables[-1], progress)
+    return S.read_device_status(spark, *tables)

@@ -194,6 +194,16 @@ def train(features: DataFrame, settings: Settings = DEFAULT, rounds: int | None
     return TrainingResult(preds, importance_table(spark, model), metrics, folds, stats, nodes, model)
 
 
+def holdout_quality(model: GBTClassificationModel, matrix: DataFrame, settings: Settings = DEFAULT) -> dict:
+    """Quality of a classifier on the assets that training sets aside: their number, positives, auc, precision, recall and f1."""
+    split = stratified_split(matrix, "will_fail", "asset_id", settings.test_share, settings.seed)
+    scored = failure_probability(model, split.where("split = 'test'")).persist()
+    counts = classification_metrics(scored.withColumn("failure_probability", round_half_even("failure_probability", 4))).first()
+    found = {"test_assets": counts.tp + counts.fp + counts.fn + counts.tn, "positives": counts.tp + counts.fn, "auc": roc_auc(scored).first().auc}
+    scored.unpersist()
+    return found | {name: counts[name] for name in ("precision", "recall", "f1")}
+
+
 def fingerprint(matrix: DataFrame) -> DataFrame:
     """One row that is equal for equal tables of model inputs, whatever the order of their rows."""
     return matrix.agg(F.count("*").alias("rows"), F.sum(F.xxhash64(*matrix.columns).cast("decimal(38,0)")).alias("values"))

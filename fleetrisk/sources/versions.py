@@ -45,3 +45,17 @@ def complete_version(spark: SparkSession, folder: str) -> None:
     """Put a version that was written in full in use."""
     fs, marker = storage(spark, f"{folder}/{COMPLETE}")
     fs.create(marker).close()
+
+
+def restore_version(spark: SparkSession, folder: str) -> str:
+    """Put an older version back in use by copying it as the newest one; returns the copy's folder. Meant for small ones such as models."""
+    fs, place = storage(spark, folder)
+    target = new_version(spark, folder.rstrip("/").rsplit("/", 1)[0])
+    fs.mkdirs(storage(spark, target)[1])
+    for part in fs.listStatus(place):
+        name = part.getPath().getName()
+        if name != COMPLETE:
+            copied = storage(spark, f"{target}/{name}")[1]
+            spark.sparkContext._jvm.org.apache.hadoop.fs.FileUtil.copy(fs, part.getPath(), fs, copied, False, spark.sparkContext._jsc.hadoopConfiguration())
+    complete_version(spark, target)
+    return target

@@ -196,6 +196,19 @@ def read_snapshot(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.parquet(f"{target}/version={current}").select(*[f.name for f in LIVE_ALARM_FEED.fields])
 
 
+def _first_seen(spark: SparkSession, batch: DataFrame, target: str, epoch: int) -> DataFrame:
+    """The alarms that no earlier micro-batch had, each once and persisted; their ids are stored for later ones."""
+    rows = batch.dropDuplicates(["alarm_id"]).withColumn("batch_date", F.to_date("generated_at"))
+    dates = [r[0] for r in rows.select("batch_date").distinct().collect()]
+    seen = read_if_stored(spark, f"{target}/seen") if dates else None
+    if seen is not None:
+        earlier = seen.where((F.col("epoch") < epoch) & F.col("batch_date").isin(dates)).select("alarm_id")
+        rows = rows.join(earlier, "alarm_id", "left_anti")
+    rows = rows.persist()
+    rows.select("alarm_id", "batch_date").write.mode("overwrite").partitionBy("batch_date").parquet(f"{target}/seen/epoch={epoch}")
+    return rows
+
+
 def daily_trend(spark: SparkSession, feed: str, assets: DataFrame, target: str, checkpoint: str, trigger: dict | None = None) -> None:
     """Running live alarm counts per register division and UTC day.
 
@@ -208,16 +221,7 @@ def daily_trend(spark: SparkSession, feed: str, assets: DataFrame, target: str,
     divisions = assets.select("asset_id", "division")
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        rows = batch.dropDuplicates(["alarm_id"]).withColumn("batch_date", F.to_date("generated_at"))
-        dates = [r[0] for r in rows.select("batch_date").distinct().collect()]
-        if not dates:
-            return
-        seen = read_if_stored(spark, f"{target}/seen")
-        if seen is not None:
-            earlier = seen.where((F.col("epoch") < epoch) & F.col("batch_date").isin(dates)).select("alarm_id")
-            rows = rows.join(earlier, "alarm_id", "left_anti")
-        rows = rows.persist()
-        rows.select("alarm_id", "batch_date").write.mode("overwrite").partitionBy("batch_date").parquet(f"{target}/seen/epoch={epoch}")
+        rows = _first_seen(spark, batch, target, epoch)
         counts = (
             rows.join(divisions, "asset_id")
             .groupBy("division", F.to_date("timestamp").alias("day"))
@@ -235,3 +239,48 @@ def read_daily_trend(spark: SparkSession, target: str) -> DataFrame:
     if counts is None:
         return spark.createDataFrame([], "division string, day date, alarm_count bigint")
     return counts.groupBy("division", "day").agg(F.sum("alarm_count").cast("long").alias("alarm_count"))
+
+
+_LAST_ALARM = "struct<last_alarm_at: timestamp, alarm_id: string, last_event_type: string, last_severity: string>"
+_LAST_READING = "struct<last_reading_at: timestamp, avg_cpu_pct: double, avg_mem_pct: double, avg_latency_ms: double, anomaly_spike: boolean>"
+
+
+def alarm_status(spark: SparkSession, feed: str, target: str, checkpoint: str, trigger: dict | None = None) -> None:
+    """Keep each device's alarm counts and last alarm in ``target``, one row per device and micro-batch that changed it.
+
+    Alarms counted by earlier micro-batches are left out as in :func:`daily_trend`.
+    """
+
+    def handle(batch: DataFrame, epoch: int) -> None:
+        rows = _first_seen(spark, batch, target, epoch)
+        last = F.max(F.struct(F.col("timestamp").alias("last_alarm_at"), "alarm_id", F.col("event_type").alias("last_event_type"), F.col("severity").alias("last_severity")))
+        status = rows.groupBy("asset_id").agg(F.count("*").alias("alarm_count"), F.count_if(~F.col("acknowledged")).alias("unacknowledged_count"), last.alias("last"))
+        status.write.mode("overwrite").parquet(f"{target}/status/epoch={epoch}")
+        rows.unpersist()
+
+    _run(stream_feed(spark, feed, LIVE_ALARM_FEED), handle, checkpoint, trigger)
+
+
+def reading_status(spark: SparkSession, feed: str, target: str, checkpoint: str, settings: Settings = DEFAULT, trigger: dict | None = None) -> None:
+    """Keep each device's last reading in ``target``, one row per device and micro-batch that has readings of it."""
+
+    def handle(batch: DataFrame, epoch: int) -> None:
+        flagged = batch.withColumn("anomaly_spike", spike_flag(settings, use_errors=False))
+        last = F.max(F.struct(F.col("generated_at").alias("last_reading_at"), "avg_cpu_pct", "avg_mem_pct", "avg_latency_ms", "anomaly_spike"))
+        flagged.groupBy("asset_id").agg(last.alias("last")).write.mode("overwrite").parquet(f"{target}/status/epoch={epoch}")
+
+    _run(stream_feed(spark, feed, LIVE_METRIC_FEED), handle, checkpoint, trigger)
+
+
+def read_device_status(spark: SparkSession, alarms: str, readings: str) -> DataFrame:
+    """The current status of every device that either feed has named: the tables of :func:`alarm_status` and :func:`reading_status` together."""
+    stored = read_if_stored(spark, f"{alarms}/status")
+    if stored is None:
+        stored = spark.createDataFrame([], f"asset_id string, alarm_count long, unacknowledged_count long, last {_LAST_ALARM}")
+    raised = stored.groupBy("asset_id").agg(F.sum("alarm_count").alias("alarm_count"), F.sum("unacknowledged_count").alias("unacknowledged_count"), F.max("last").alias("last"))
+    stored = read_if_stored(spark, f"{readings}/status")
+    if stored is None:
+        stored = spark.createDataFrame([], f"asset_id string, last {_LAST_READING}")
+    read = stored.groupBy("asset_id").agg(F.max("last").alias("last"))
+    raised = raised.select("asset_id", "alarm_count", "unacknowledged_count", "last.*").drop("alarm_id")
+    return raised.join(read.select("asset_id", "last.*"), "asset_id", "full").na.fill(0, ["alarm_count", "unacknowledged_count"])

@@ -10,7 +10,12 @@ import pytest
 from fleetrisk.jobs import common as C
 from fleetrisk.jobs import models as J
 from fleetrisk.operators.scoring import level_changes
+from fleetrisk.plans import models as M
 from fleetrisk.plans.backtest import failure_backtest
+from fleetrisk.plans.features import feature_matrix
+from fleetrisk.plans.reasons import risk_reasons
+from fleetrisk.session import cut_lineage
+from fleetrisk.sources.versions import current_version, restore_version
 
 TABLES = ("fleet_assets", "device_alarms", "service_tickets", "device_daily_metrics")
 
@@ -78,3 +83,45 @@ def test_backtest_learns_only_from_the_past(spark):
     first = failure_backtest(history.where("cutoff < '2026-02-01'"), 2, rounds=2).collect()
     assert [tuple(r)[1:] for r in first] == [(0, 60, 30, None, 0.5)]
     assert failure_backtest(history.where("p1_next_30d is null"), 2).count() == 0
+
+
+def test_reasons_compare_with_single_replaced_inputs(spark, sf001):
+    inputs = cut_lineage(feature_matrix(C.features(spark, sf001)))
+    model = M.fit_classifier(inputs, rounds=5)
+    found = risk_reasons(inputs, model).toPandas()
+    matrix = inputs.toPandas().set_index("asset_id")
+    assert len(found) == 29 * len(matrix) and found.contribution.abs().max() > 0
+    assert (found.contribution[found.value == found.fleet_median] == 0).all()
+    medians = matrix[M.INPUTS].median()
+    assert found.fleet_median.tolist() == pytest.approx([medians[f] for f in found.feature])
+    ordered = found.sort_values(["asset_id", "contribution", "feature"], ascending=[True, False, True])
+    assert (ordered.reason_rank.to_numpy().reshape(-1, 29) == range(1, 30)).all()
+
+    top = found.loc[found.contribution.idxmax()]
+    rows = matrix.loc[[top.asset_id, top.asset_id]].astype(float)
+    rows.iloc[1, rows.columns.get_loc(top.feature)] = medians[top.feature]
+    pair = spark.createDataFrame(rows.assign(asset_id=["as it is", "replaced"]))
+    whole, without = (r.failure_probability for r in M.failure_probability(model, pair).orderBy("asset_id").collect())
+    assert top.contribution == pytest.approx(whole - without)
+
+
+def test_retrained_models_replace_only_worse_ones(spark, dataset, monkeypatch):
+    J.failure_model_training(spark, dataset, rounds=3)
+    path = J._models_dir(spark, dataset)
+    before = current_version(spark, path)
+    with monkeypatch.context() as without_feeds:
+        alarms, readings = C.live_alarms(spark, dataset).limit(0), C.live_metrics(spark, dataset).limit(0)
+        without_feeds.setattr(C, "live_alarms", lambda *_: alarms)
+        without_feeds.setattr(C, "live_metrics", lambda *_: readings)
+        saved, candidate = J.guarded_retraining(spark, dataset, rounds=3).collect()
+    assert saved[1:-1] == candidate[1:-1] and saved.in_use and not candidate.in_use
+    assert current_version(spark, path) == before
+
+    quality = M.holdout_quality
+    aucs = iter([0.5, 0.6])
+    monkeypatch.setattr(M, "holdout_quality", lambda *a: quality(*a) | {"auc": next(aucs)})
+    saved, candidate = J.guarded_retraining(spark, dataset, rounds=3).collect()
+    assert candidate.in_use and not saved.in_use and current_version(spark, path) != before
+    assert restore_version(spark, before) == current_version(spark, path)
+    old, back = (spark.read.parquet(f"{v}/scaler") for v in (before, current_version(spark, path)))
+    assert old.collect() == back.collect() and M.load_models(spark, path)
