@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetrisk.llm.components import connected_components
@@ -99,9 +99,11 @@ def linked_pairs(sets: list[np.ndarray], min_percent: int) -> np.ndarray:
 
 
 def _spanning_links(size: int, min_percent: int):
+    """Links between texts that hold their components together: each document with the smallest of its component."""
     schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 
     def run(table: pa.Table) -> pa.Table:
+        table = table.sort_by("doc_id")
         ids = table.column("doc_id").to_numpy()
         texts = table.column("text").combine_chunks()
         linked = linked_pairs(shingle_sets(texts.chunk(0) if isinstance(texts, pa.ChunkedArray) else texts, size), min_percent)
@@ -120,6 +122,31 @@ def _spanning_links(size: int, min_percent: int):
     return run
 
 
+def _blocks() -> Column:
+    """How many blocks the documents of a group fill."""
+    return F.ceil(F.greatest(F.count("*") / BLOCK_DOCUMENTS, F.sum("n") / BLOCK_SHINGLES)).cast("int")
+
+
+def _open_meetings(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """Pairs of blocks, ``i`` and ``j``, that are still to be compared in groups of several blocks.
+
+    Documents linked to their group's smallest one are settled: they are in one
+    component and needn't meet each other. Each of the others, the open ones, meets
+    the whole group.
+    """
+    settled = links.select(F.col("a").alias("doc_id"), F.col("b").alias("group")).distinct().withColumn("linked", F.lit(True))
+    rows = groups.join(settled, ["doc_id", "group"], "left").withColumn("open", F.col("linked").isNull() & (F.col("doc_id") != F.col("group")))
+    counts = rows.groupBy("group", "open").agg(_blocks().alias("blocks")).groupBy("group").agg(
+        F.max(F.when(F.col("open"), F.col("blocks"))).alias("n_open"), F.max(F.when(~F.col("open"), F.col("blocks"))).alias("n_settled")
+    )
+    rows = rows.drop("blocks").join(counts.where("n_open is not null"), "group")
+    # Open blocks are numbered first. A block is compared within itself whenever it meets another.
+    own = F.when(F.col("open"), F.expr("pmod(xxhash64(doc_id), n_open)")).otherwise(F.expr("n_open + pmod(xxhash64(doc_id), n_settled)")).cast("int")
+    met = F.when(F.col("open"), F.col("n_open") + F.col("n_settled")).otherwise(F.col("n_open"))
+    rows = rows.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), met - 1))).where("own <> other")
+    return rows.select("doc_id", "group", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+
+
 def near_duplicates(documents: DataFrame, shingle_words: int = 5, min_percent: int = 80) -> DataFrame:
     """Groups of documents joined by links of Jaccard similarity ``min_percent`` or more.
 
@@ -132,7 +159,9 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, min_percent: i
 
     Equal sets are first merged into one representative, so copies cost one row
     each. Groups proposed by the bands are compared block by block inside tasks,
-    and only the links that hold a component together leave them.
+    and only the links that hold a component together leave them. Blocks of a group
+    meet only for documents that aren't linked to the group's smallest one, so the
+    work for a group of near copies grows with its size and not with its pairs.
     """
     bands = band_count(min_percent)
     documents = documents.select(F.col("doc_id").cast("long"), "text")
@@ -146,11 +175,15 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, min_percent: i
 
     groups = proposed.union(proposed.select("component", "component").distinct()).toDF("doc_id", "group")
     groups = groups.join(distinct.groupBy(F.col("rep").alias("doc_id")).agg(F.sum("n").alias("n")), "doc_id")
-    blocks = F.ceil(F.greatest(F.count("*") / BLOCK_DOCUMENTS, F.sum("n") / BLOCK_SHINGLES)).cast("int")
-    groups = groups.join(groups.groupBy("group").agg(blocks.alias("blocks")), "group").withColumn("own", F.expr("pmod(xxhash64(doc_id), blocks)").cast("int"))
-    others = F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(F.array_remove(F.sequence(F.lit(0), F.col("blocks") - 1), F.col("own")))
-    meetings = groups.withColumn("other", F.explode(others)).select("doc_id", "group", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
-    links = meetings.join(documents, "doc_id").groupBy("group", "i", "j").applyInArrow(_spanning_links(shingle_words, min_percent), "a long, b long")
+    groups = groups.join(groups.groupBy("group").agg(_blocks().alias("blocks")), "group")
+    # The smallest document of a group is in all of its blocks, so documents like it are linked whatever their block.
+    own = F.array(F.expr("pmod(xxhash64(doc_id), blocks)").cast("int"))
+    block = F.when(F.col("doc_id") == F.col("group"), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(own)
+    compare = _spanning_links(shingle_words, min_percent)
+    links = cut_lineage(groups.select("doc_id", "group", F.explode(block).alias("i")).join(documents, "doc_id").groupBy("group", "i").applyInArrow(compare, "a long, b long"))
+    meetings = cut_lineage(_open_meetings(groups.where("blocks > 1"), links))
+    if not meetings.isEmpty():
+        links = links.union(meetings.join(documents, "doc_id").groupBy("group", "i", "j").applyInArrow(compare, "a long, b long"))
 
     merged = connected_components(links)
     named = distinct.join(merged, F.col("rep") == F.col("id"), "left").select("set_a", "set_b", F.coalesce("component", "rep").alias("named"))

@@ -66,6 +66,17 @@ def test_odd_rows_and_a_group_larger_than_one_block(spark, monkeypatch):
     assert result(found) == brute_force([r[:2] for r in rows], 3, 85)
 
 
+def test_blocks_of_near_copies_do_not_meet(spark, monkeypatch):
+    monkeypatch.setattr(N, "BLOCK_DOCUMENTS", 10)
+    group = spark.createDataFrame([(k, 0, 5, 6) for k in range(60)], "doc_id long, group long, n long, blocks int")
+    links = spark.createDataFrame([(k, 0) for k in range(1, 60)], "a long, b long")
+    assert N._open_meetings(group, links).isEmpty()
+    # Two documents that aren't linked yet meet the other 58 in all of their blocks.
+    met = N._open_meetings(group, links.where("a < 58")).collect()
+    assert {(r.i, r.j) for r in met} == {(0, j) for j in range(1, 7)}
+    assert len(met) == 2 * 6 + 58 and all(sum(r.doc_id == k for r in met) == 1 for k in range(58))
+
+
 def test_rows_without_id_and_empty_table(spark):
     schema = "doc_id long, text string"
     found = N.near_duplicates(spark.createDataFrame([(None, "a b c d e f"), (4, "a b c d e f"), (None, "z y x w v")], schema))
