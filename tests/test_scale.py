@@ -12,3 +12,10 @@ def test_partitions_grow_with_the_metrics(spark, sf001):
     parts = MT.partitioned_by_asset(metrics, partition_rows=500)
     assert parts.rdd.getNumPartitions() == -(-rows // 500)
     assert parts.select("asset_id", F.spark_partition_id().alias("part")).distinct().groupBy("asset_id").agg(F.count("*").alias("n")).where("n > 1").isEmpty()
+
+
+def test_live_features_sort_the_history_in_bounded_partitions(spark, sf001, monkeypatch):
+    seen = []
+    monkeypatch.setattr(MT, "partitioned_by_asset", lambda m, f=MT.partitioned_by_asset: seen.append(f(m, 500)) or seen[-1])
+    found = MT.live_metric_features(C.metrics(spark, sf001), C.live_metrics(spark, sf001).limit(0))
+    assert seen and sorted(found.collect()) == sorted(MT.metric_features(C.metrics(spark, sf001)).collect())
