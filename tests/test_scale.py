@@ -65,3 +65,12 @@ def test_standardizing_builds_the_features_once(spark, sf001, reads):
     assert J.standardize_features(spark, sf001).count() == assets
     J.standardize_features(spark, sf001).collect()
     assert reads.value == 2 * assets
+
+
+def test_saved_models_score_features_built_once(spark, sf001, reads, tmp_path, monkeypatch):
+    monkeypatch.setattr(J, "dataset_output", lambda *_: str(tmp_path))
+    J.failure_model_training(spark, sf001, rounds=2)
+    assets = C.assets(spark, sf001).count()
+    assert reads.value == assets
+    J.score_with_saved_model(spark, sf001)
+    assert reads.value == 2 * assets
