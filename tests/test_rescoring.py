@@ -52,6 +52,16 @@ def test_live_data_changes_scores_only_with_a_feed(spark, dataset, monkeypatch):
         assert r.level_change == "same" and r.previous_probability == r.failure_probability and r.live_alarm_count == r.live_reading_count == 0
 
 
+def test_first_refresh_builds_the_features_once(spark, dataset, monkeypatch):
+    """Without saved models, the refresh trains them on the features that it also scores."""
+    root = shutil.copytree(dataset, f"{dataset}-untrained", copy_function=shutil.copyfile)
+    built, features, train = [], C.features, J.failure_model_training
+    monkeypatch.setattr(C, "features", lambda *a: built.append(1) or features(*a))
+    monkeypatch.setattr(J, "failure_model_training", lambda spark, root, rounds=None, feats=None: train(spark, root, 2, feats))
+    assert J.live_risk_refresh(spark, root).count() == C.assets(spark, root).count()
+    assert built == [1]
+
+
 def test_changed_tables_lead_to_a_new_fit(spark, dataset, monkeypatch):
     J.failure_model_training(spark, dataset, rounds=2)
     fits = []
