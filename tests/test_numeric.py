@@ -6,7 +6,7 @@ from decimal import ROUND_HALF_EVEN, Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from fleetrisk.functions.numeric import exact_mean, round_half_even
+from fleetrisk.functions.numeric import exact_mean, exact_sum, round_half_even
 
 
 def pandas_round(x: float, places: int) -> float:
@@ -38,3 +38,27 @@ def test_exact_mean_is_decimal_mean_and_partition_free(spark, places):
     for parts in (1, 5, 13):
         got = {r.g: r.m for r in df.repartition(parts).groupBy("g").agg(exact_mean("x", places).alias("m")).collect()}
         assert got == want
+
+
+def test_exact_sum_equals_the_sum_of_decimals(spark):
+    """Also for large values, values with more than six places, and groups without any."""
+    rng = random.Random(8)
+    groups = {
+        "short": [round(rng.uniform(-500, 500), 2) for _ in range(400)],
+        "six": [round(rng.uniform(-1, 1), 6) for _ in range(400)],
+        "long": [rng.uniform(-3, 3) for _ in range(400)] + [0.0000005, 1.0000015, 2.5],
+        "large": [12345678901.25, 4294.967296, 4294.967295, -98765432109.5, 0.01],
+        "some": [None, 1.5, None],
+        "none": [None, None],
+    }
+    df = spark.createDataFrame([(g, x) for g, xs in groups.items() for x in xs], "g string, x double")
+    found = df.groupBy("g").agg(exact_sum("x").alias("new"), F.sum(F.col("x").cast("decimal(38,6)")).alias("old"))
+    assert found.schema["new"].dataType == found.schema["old"].dataType
+    rows = {r.g: r for r in found.collect()}
+    assert all(r.new == r.old for r in rows.values()) and rows["none"].new is None and rows["some"].new == Decimal("1.5")
+
+
+def test_exact_sum_keeps_stored_decimals_as_integers(spark):
+    """Turning every value into a decimal takes most of the time of a per-asset summary."""
+    plan = spark.range(1).select((F.col("id") / 4).alias("x")).agg(exact_sum("x"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "as bigint)" in plan
