@@ -9,6 +9,7 @@ import pytest
 
 from fleetrisk.jobs import common as C
 from fleetrisk.jobs import models as J
+from fleetrisk.operators import boosted_trees as B
 from fleetrisk.operators.scoring import level_changes
 from fleetrisk.plans import models as M
 from fleetrisk.plans.backtest import failure_backtest
@@ -128,10 +129,24 @@ def test_retrained_models_replace_only_worse_ones(spark, dataset, monkeypatch):
     assert current_version(spark, path) == before
 
     quality = M.holdout_quality
-    aucs = iter([0.5, 0.6])
+    aucs, grown, grow = iter([0.5, 0.6]), [], B._grow
     monkeypatch.setattr(M, "holdout_quality", lambda *a: quality(*a) | {"auc": next(aucs)})
+    monkeypatch.setattr(B, "_grow", lambda blocks, fits, *more: grown.append(len(fits)) or grow(blocks, fits, *more))
     saved, candidate = J.guarded_retraining(spark, dataset, rounds=3).collect()
+    assert grown == [6] * 3  # the candidate and its five folds together
     assert candidate.in_use and not saved.in_use and current_version(spark, path) != before
     assert restore_version(spark, before) == current_version(spark, path)
     old, back = (spark.read.parquet(f"{v}/scaler") for v in (before, current_version(spark, path)))
     assert old.collect() == back.collect() and M.load_models(spark, path)
+
+
+def test_first_guarded_retraining_builds_the_stored_features_once(spark, dataset, monkeypatch):
+    """Training the missing models and putting better ones in use read the same table."""
+    root = shutil.copytree(dataset, f"{dataset}-unguarded", copy_function=shutil.copyfile)
+    built, features, train, quality = [], C.features, J.failure_model_training, M.holdout_quality
+    aucs = iter([0.5, 0.6])
+    monkeypatch.setattr(C, "features", lambda *a: built.append(1) or features(*a))
+    monkeypatch.setattr(J, "failure_model_training", lambda spark, root, rounds=None, feats=None: train(spark, root, 2, feats))
+    monkeypatch.setattr(M, "holdout_quality", lambda *a: quality(*a) | {"auc": next(aucs)})
+    saved, candidate = J.guarded_retraining(spark, root, rounds=2).collect()
+    assert candidate.in_use and not saved.in_use and built == [1]
